@@ -8,6 +8,7 @@ from changeflow.sources.topics import (
     read_kafka,
     read_table,
     stream_landed_topic,
+    stream_table,
     table_path,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "read_kafka",
     "read_table",
     "stream_landed_topic",
+    "stream_table",
     "table_path",
 ]

@@ -47,13 +47,22 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 
 def stream_landed_topic(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a landed topic folder or file as a stream of records."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    """Read the landed topic files of ``folder`` matching ``file_glob`` as a stream of records.
+
+    New files dropped into the folder are picked up as they arrive; the
+    query's checkpoint remembers which files were processed.
+    """
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed topic table of ``data_dir`` read as a stream."""
+    return stream_landed_topic(spark, data_dir, f"{name}.parquet")
 
 
 def read_kafka(
