@@ -220,3 +220,36 @@ def repayment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn(
         "balanced", F.coalesce(F.col("facts_sum") == F.col("expected"), F.lit(False))
     )
+
+
+# Reference SQL (DuckDB): reversal legs of routed loan changes that pass the strict field check.
+REVERSAL_LEG_SQL = r"""
+WITH r AS (
+  SELECT "partition", "offset", decode(value) AS s FROM routed_changes WHERE topic = 'dwb_lending_mt_loan'
+),
+req AS (SELECT list(column_name) AS cols FROM declared_columns WHERE table_name = 'mt_loan'),
+passing AS (
+  SELECT r.* FROM r, req
+  WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+    AND list_has_all(json_keys(s), ['dbName', 'id', 'fields', 'ddl', 'tableName'])
+    AND list_has_all(coalesce(json_keys(s, '$.fields'), []), req.cols)
+),
+legs AS (
+  SELECT "partition", "offset", json_extract_string(s, '$.id') AS loan_id,
+         json_extract_string(s, '$.fields.amount.beforeValue') AS amt,
+         json_extract_string(s, '$.fields.borrower.nowValue') AS borrower
+  FROM passing
+  WHERE json_extract_string(s, '$.fields.status.beforeValue') IN ('FINISH', 'PREPAYMENT_FINISH')
+),
+m AS (
+  SELECT *, CASE
+      WHEN amt IS NULL OR trim(amt) = '' THEN CAST(0 AS DECIMAL(38, 0))
+      WHEN regexp_full_match(trim(amt), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+        THEN round(TRY_CAST(trim(amt) AS DECIMAL(38, 10)), 0)
+    END AS v
+  FROM legs
+)
+SELECT "partition", "offset", loan_id, CAST(0 AS DECIMAL(21, 0)) AS now_amount,
+       CAST(v AS DECIMAL(21, 0)) AS before_amount, borrower
+FROM m WHERE v IS NOT NULL AND abs(v) < 10000000000
+"""

@@ -115,3 +115,71 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         "group_id", "topic", "partition", "committed", "end_offset", lag.alias("lag"),
         F.coalesce(F.col("pending"), F.lit(0)).alias("pending"), "last_commit_at",
     )
+
+
+def dedupe_redelivered_changes(spark: SparkSession, data_dir: str, window_minutes: int = 10) -> DataFrame:
+    """Routed changes passed on once, dropping redelivered copies within ``window_minutes``.
+
+    A record is dropped when an earlier record of the same topic (by broker
+    time, partition, offset) has the same value bytes and a broker time at
+    most the window earlier. Equal values are found through their SHA-256
+    digest; the closest earlier copy is found per (topic, digest) in hourly
+    blocks, so a message repeated very often is still spread over tasks.
+    The streaming counterpart is
+    :func:`changeflow.streaming.jobs.dedupe_stream`, whose state is bounded
+    by the window.
+    """
+    from changeflow.operators.ordered import neighbour
+
+    recs = read_table(spark, data_dir, "routed_changes").select(
+        "topic", "partition", "offset", "timestamp", "value", F.sha2(F.col("value"), 256).alias("digest")
+    )
+    block = F.floor(F.unix_micros("timestamp") / F.lit(3600 * 1_000_000))
+    with_prev = neighbour(recs, ["topic", "digest"], ["timestamp", "partition", "offset"], block, [], "prev")
+    gap = F.unix_micros("timestamp") - F.unix_micros(F.col("prev.timestamp"))
+    dropped = F.col("prev").isNotNull() & F.col("value").isNotNull() & (gap <= F.lit(window_minutes * 60 * 1_000_000))
+    return with_prev.where(~dropped).select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
+
+
+# Reference SQL (DuckDB, over the landed tables registered under their names):
+# per topic partition, distinct positions, offset range, gaps, time range and NULL values.
+PARTITION_OFFSET_SUMMARY_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+  FROM (
+    SELECT topic, "partition", "offset", "timestamp", value FROM cdc_feed
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM routed_changes
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM access_log
+  )
+)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS gaps,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM t GROUP BY topic, "partition"
+"""
+
+# Reference SQL: topic positions that occur in more than one landed row.
+LANDED_DUPLICATE_RECORDS_SQL = """
+WITH t AS (
+  SELECT topic, "partition", "offset", "timestamp", key, value FROM cdc_feed
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", key, value FROM routed_changes
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", key, value FROM access_log
+)
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT {'k': key, 'v': value, 't': "timestamp"}) > 1 AS differing
+FROM t GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+# Reference SQL: raw records from the current commit of group cdc_split onwards.
+RECORDS_AFTER_COMMIT_SQL = """
+WITH c AS (
+  SELECT topic, "partition", arg_max(committed_offset, {'at': committed_at, 'o': committed_offset}) AS committed
+  FROM consumer_commits WHERE group_id = 'cdc_split' GROUP BY topic, "partition"
+), r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM cdc_feed
+)
+SELECT r."partition", r."offset", decode(r.value) AS value
+FROM r LEFT JOIN c ON r.topic = c.topic AND r."partition" = c."partition"
+WHERE c.committed IS NULL OR r."offset" >= c.committed
+"""
