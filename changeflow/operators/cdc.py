@@ -49,7 +49,18 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     ``records`` has topic columns; ``value`` holds UTF-8 JSON bytes.
     """
     env = F.try_parse_json(F.col("value").cast("string")).try_cast(ENVELOPE_TYPE)
-    return records.withColumn("env", env).withColumn("record_reason", _record_reason(F.col("env")))
+    return _fenced(records, [env.alias("env")]).withColumn("record_reason", _record_reason(F.col("env")))
+
+
+def _fenced(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Add ``columns`` through a generator so each is evaluated exactly once per row.
+
+    Catalyst pushes filters below projections and inlines aliased
+    expressions into them; for a JSON parse or a cells array that would
+    repeat the costly expression once per reference. A generator's output is
+    an attribute the optimizer cannot inline.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(*columns))))
 
 
 def _record_reason(e: Column) -> Column:
@@ -121,13 +132,22 @@ def normalize(records: DataFrame, first_row_only: bool = False) -> DataFrame:
         e["header"]["tableName"].alias("table_name"),
         F.when(ddl, e["schema"]["ddlSql"]).alias("ddl_sql"),
         op_code.alias("op_code"),
-        F.when(F.col("record_reason").isNull() & ~ddl, _cells(fields, tup, op_code, F.get(before_all, pos))).alias(
-            "cells"
-        ),
+        F.when(F.col("record_reason").isNull() & ~ddl, fields).alias("__fields"),
+        tup.alias("__tuple"),
+        F.get(before_all, pos).alias("__before"),
+    )
+    staged = staged.withColumn("__names", F.transform("__fields", lambda f: f["name"])).withColumn(
+        "__rnames", F.reverse("__names")
+    )
+    cells = _cells(
+        F.col("__fields"), F.col("__names"), F.col("__rnames"), F.col("__tuple"), F.col("op_code"), F.col("__before")
+    )
+    with_cells = _fenced(staged, [cells.alias("cells")]).drop(
+        "__fields", "__tuple", "__before", "__names", "__rnames"
     )
     valid_row = F.col("reason").isNull() & ~F.col("is_ddl")
     id_value = _cell_value(F.col("cells"), "id")
-    return staged.select(
+    return with_cells.select(
         "*",
         F.when(valid_row, id_value).alias("change_id"),
         F.when(valid_row, _cell_value(F.col("cells"), "_ums_op_")).alias("op"),
@@ -136,15 +156,22 @@ def normalize(records: DataFrame, first_row_only: bool = False) -> DataFrame:
     )
 
 
-def _cells(fields: Column, tup: Column, op_code: Column, before: Column) -> Column:
-    """Cells of one payload row, one per distinct descriptor name."""
-    names = F.transform(fields, lambda f: f["name"])
+def _cells(fields: Column, names: Column, rnames: Column, tup: Column, op_code: Column, before: Column) -> Column:
+    """Cells of one payload row, one per distinct descriptor name (the later position wins).
+
+    ``names`` and ``rnames`` (names reversed) are precomputed columns, so the
+    lambdas below only read them; when all names are distinct, which is the
+    common case, the duplicate test is skipped altogether.
+    """
     indexed = F.transform(fields, lambda f, j: F.struct(f.alias("f"), j.alias("j")))
-    last_of_name = F.filter(
+    later_wins = F.filter(
         indexed,
         lambda x: x["f"]["name"].isNotNull()
-        & (x["j"] == F.size(names) - F.array_position(F.reverse(names), x["f"]["name"])),
+        & (x["j"] == F.size(names) - F.array_position(rnames, x["f"]["name"])),
     )
+    all_distinct = F.size(F.array_distinct(names)) == F.size(names)
+    no_nulls = ~F.array_contains(names, F.lit(None).cast("string"))
+    last_of_name = F.when(all_distinct & F.coalesce(no_nulls, F.lit(True)), indexed).otherwise(later_wins)
 
     def cell(x: Column) -> Column:
         name = x["f"]["name"]
