@@ -76,3 +76,31 @@ def test_changelog_stream_equals_batch_across_batches(spark, sf001, scratch):
     for r in sorted(entries, key=lambda r: r["seq"]):
         live[r["num"]] = live.get(r["num"], 0) + (1 if r["is_add"] else -1)
     assert {k: v for k, v in live.items() if v} == {logs.log_count(spark, sf001).first()["num"]: 1}
+
+
+def _same_rows(a, b):
+    return sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
+
+
+def test_window_and_total_jobs_equal_batch(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from changeflow.functions.timefmt import parse_utc
+    from changeflow.operators import cdc as ops
+    from changeflow.plans import cdc, repayment
+
+    assert _same_rows(jobs.status_per_minute_query(spark, sf001), logs.log_status_per_minute_batch(spark, sf001))
+
+    rows = cdc.changes_with_cells(spark, sf001).select(
+        "db_name", "table_name", "op", parse_utc(ops.cell("_ums_ts_")).alias("t")
+    ).where("t is not null")
+    hourly = rows.groupBy(F.window("t", "1 hour").alias("w"), "db_name", "table_name", "op").agg(
+        F.count(F.lit(1)).alias("changes")
+    ).select(F.col("w.start").alias("window_start"), "db_name", "table_name", "op", "changes")
+    assert _same_rows(jobs.change_volume_query(spark, sf001), hourly)
+
+    totals = repayment.raw_facts(spark, sf001).groupBy("user_id").agg(
+        F.sum("amount").cast("decimal(31,0)").alias("net"), F.count(F.lit(1)).alias("facts")
+    )
+    assert _same_rows(jobs.repaid_total_query(spark, sf001), totals)
+    assert _same_rows(jobs.repayment_fact_query(spark, sf001), repayment.repayment_facts(spark, sf001))
