@@ -79,7 +79,7 @@ def test_changelog_stream_equals_batch_across_batches(spark, sf001, scratch):
 
 
 def _same_rows(a, b):
-    return sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
+    return sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*a.columns).collect()))
 
 
 def test_window_and_total_jobs_equal_batch(spark, sf001):
