@@ -7,7 +7,7 @@ from ``data_dir`` and returns a DataFrame. They share one normalization
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.timefmt import parse_utc, seconds_between, utc_date, utc_floor
@@ -20,7 +20,7 @@ from changeflow.sources.topics import distinct_records, read_table
 CDC_TOPIC_TABLE = "cdc_feed"
 
 # Block sizes for order-dependent operators (see changeflow.operators.ordered).
-TIME_BLOCK_SECONDS = 3600
+TIME_BLOCK_SECONDS = 600
 UMS_ID_BLOCK = 1_000_000
 
 SPLIT_COLUMNS = [
@@ -162,8 +162,6 @@ def hot_row_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame
         F.col("table_name").asc_nulls_first(),
         F.col("change_id").asc_nulls_first(),
     ).limit(top)
-    from pyspark.sql import Window
-
     w = Window.orderBy(
         F.col("changes").desc(),
         F.col("db_name").asc_nulls_first(),
