@@ -253,3 +253,48 @@ SELECT "partition", "offset", loan_id, CAST(0 AS DECIMAL(21, 0)) AS now_amount,
        CAST(v AS DECIMAL(21, 0)) AS before_amount, borrower
 FROM m WHERE v IS NOT NULL AND abs(v) < 10000000000
 """
+
+
+# Reference SQL (DuckDB): signed repayment facts of the routed loan topic, one per change id.
+REPAYMENT_FACTS_SQL = r"""
+WITH r AS (
+  SELECT "partition", "offset", decode(value) AS s FROM routed_changes WHERE topic = 'dwb_lending_mt_loan'
+),
+req AS (SELECT list(column_name) AS cols FROM declared_columns WHERE table_name = 'mt_loan'),
+passing AS (
+  SELECT r.* FROM r, req
+  WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+    AND list_has_all(json_keys(s), ['dbName', 'id', 'fields', 'ddl', 'tableName'])
+    AND list_has_all(coalesce(json_keys(s, '$.fields'), []), req.cols)
+),
+c AS (
+  SELECT "partition", "offset",
+         json_extract_string(s, '$.fields.rowkey.nowValue') AS row_key,
+         json_extract_string(s, '$.fields._ums_id_.nowValue') AS ums_id,
+         json_extract_string(s, '$.id') AS loan_id,
+         json_extract_string(s, '$.fields.borrower.nowValue') AS user_id,
+         coalesce(json_extract_string(s, '$.fields.status.nowValue') IN ('FINISH', 'PREPAYMENT_FINISH'), false) AS sn,
+         coalesce(json_extract_string(s, '$.fields.status.beforeValue') IN ('FINISH', 'PREPAYMENT_FINISH'), false) AS sb,
+         json_extract_string(s, '$.fields.amount.nowValue') AS an,
+         json_extract_string(s, '$.fields.amount.beforeValue') AS ab
+  FROM passing
+),
+m AS (
+  SELECT *,
+    CASE WHEN NOT sn THEN 0
+         WHEN an IS NULL OR trim(an) = '' THEN 0
+         WHEN regexp_full_match(trim(an), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+           THEN round(TRY_CAST(trim(an) AS DECIMAL(38, 10)), 0) END AS mn,
+    CASE WHEN NOT sb THEN 0
+         WHEN ab IS NULL OR trim(ab) = '' THEN 0
+         WHEN regexp_full_match(trim(ab), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+           THEN round(TRY_CAST(trim(ab) AS DECIMAL(38, 10)), 0) END AS mb
+  FROM c WHERE sn OR sb
+),
+ok AS (SELECT * FROM m WHERE mn IS NOT NULL AND mb IS NOT NULL AND abs(mn) < 10000000000 AND abs(mb) < 10000000000)
+SELECT arg_max(row_key, {'p': "partition", 'o': "offset"}) AS row_key, ums_id,
+       arg_max(loan_id, {'p': "partition", 'o': "offset"}) AS loan_id,
+       CAST(arg_max(mn - mb, {'p': "partition", 'o': "offset"}) AS DECIMAL(21, 0)) AS amount,
+       arg_max(user_id, {'p': "partition", 'o': "offset"}) AS user_id
+FROM ok GROUP BY ums_id
+"""

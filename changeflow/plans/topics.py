@@ -183,3 +183,39 @@ SELECT r."partition", r."offset", decode(r.value) AS value
 FROM r LEFT JOIN c ON r.topic = c.topic AND r."partition" = c."partition"
 WHERE c.committed IS NULL OR r."offset" >= c.committed
 """
+
+# Reference SQL: records whose broker time is below the largest broker time of lower offsets.
+BROKER_TIME_REGRESSIONS_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+  FROM (SELECT topic, "partition", "offset", "timestamp" FROM cdc_feed
+        UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM access_log)
+), w AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM t
+)
+SELECT topic, "partition", "offset", CAST(floor((epoch_us(m) - epoch_us("timestamp")) / 1000) AS BIGINT) AS behind_ms
+FROM w WHERE "timestamp" < m
+"""
+
+# Reference SQL: consumer position, end of partition, lag and pending records per group.
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT group_id, topic, "partition",
+         arg_max(committed_offset, {'at': committed_at, 'o': committed_offset}) AS committed,
+         max(committed_at) AS last_commit_at
+  FROM consumer_commits GROUP BY group_id, topic, "partition"
+), r AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (
+    SELECT topic, "partition", "offset" FROM cdc_feed
+    UNION ALL SELECT topic, "partition", "offset" FROM routed_changes
+    UNION ALL SELECT topic, "partition", "offset" FROM access_log)
+), e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM r GROUP BY topic, "partition")
+SELECT c.group_id, c.topic, c."partition", c.committed, e.end_offset,
+       greatest(e.end_offset - c.committed, 0) AS lag,
+       (SELECT count(*) FROM r WHERE r.topic = c.topic AND r."partition" = c."partition" AND r."offset" >= c.committed)
+         AS pending,
+       c.last_commit_at
+FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition"
+"""
