@@ -37,6 +37,7 @@ def _list(v):
 def brute_force(rows):
     """Expected output rows keyed by (partition, offset, row_pos)."""
     out = {}
+    cells_out = {}
     seen = set()
     for r in rows:
         pos_key = (r["topic"], r["partition"], r["offset"])
@@ -93,13 +94,28 @@ def brute_force(rows):
             for j, n in enumerate(names):
                 if n is not None:
                     last[n] = j
+            entry = before_all[i] if before_all is not None and i < len(before_all) else None
+            entry = _obj(entry)
+            cell_rows = {}
+            for n, j in last.items():
+                now = _text(tup[j])
+                if op_code == "u" and entry is not None and n in entry:
+                    before = _text(entry[n])
+                elif op_code == "i":
+                    before = ""
+                else:
+                    before = now
+                f = _obj(fields[j]) or {}
+                upd = f.get("updated")
+                cell_rows[n] = (now, before, _text(f.get("type")), upd if isinstance(upd, bool) else False)
+            cells_out[(p, o, i)] = cell_rows
             change_id = _text(tup[last["id"]]) if "id" in last else None
             op = _text(tup[last["_ums_op_"]]) if "_ums_op_" in last else None
             topic = f"dwb_{db if db is not None else 'null'}_{table}" if table in ROUTED else "dwb_default_topic"
             key = change_id if change_id is not None else ""
             key = str(key) if not isinstance(key, Decimal) else key
             out[(p, o, i)] = (None, topic, key, db, table, change_id, op, len(last))
-    return out
+    return out, cells_out
 
 
 def _same(a, b):
@@ -118,7 +134,7 @@ def test_normalize_matches_python(spark, data_root, folder):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} not present")
     raw = pq.read_table(os.path.join(data_dir, "cdc_feed.parquet")).to_pylist()
-    want = brute_force(raw)
+    want, want_cells = brute_force(raw)
     norm = cdc_plans.normalized(spark, data_dir)
     routed = cdc_plans.routed(norm)
     got = {}
@@ -132,3 +148,14 @@ def test_normalize_matches_python(spark, data_root, folder):
     for k, w in want.items():
         g = got[k]
         assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), (k, g, w)
+    got_cells = {}
+    for r in cdc_plans.change_cells(spark, data_dir).collect():
+        got_cells.setdefault((r["partition"], r["offset"], r["row_pos"]), {})[r["column_name"]] = (
+            r["now_value"], r["before_value"], r["type"], r["updated"]
+        )
+    assert set(got_cells) == {k for k, v in want_cells.items() if v}
+    for k, cols in want_cells.items():
+        g = got_cells.get(k, {})
+        assert set(g) == set(cols), k
+        for name, w in cols.items():
+            assert all(_same(x, y) for x, y in zip(g[name], w)), (k, name, g[name], w)
