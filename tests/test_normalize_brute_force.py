@@ -13,6 +13,9 @@ from changeflow.plans import cdc as cdc_plans
 
 ROUTED = {"mt_loan", "mt_loan_billing", "mt_loan_billing_detail", "repay_billing"}
 
+# Timestamp, database, table, row id and op of each valid row change of the last brute-force run.
+BRUTE_META: dict = {}
+
 
 def _text(v):
     if v is None:
@@ -39,6 +42,8 @@ def brute_force(rows):
     out = {}
     cells_out = {}
     seen = set()
+    meta = BRUTE_META
+    meta.clear()
     for r in rows:
         pos_key = (r["topic"], r["partition"], r["offset"])
         if pos_key in seen:
@@ -115,6 +120,7 @@ def brute_force(rows):
             key = change_id if change_id is not None else ""
             key = str(key) if not isinstance(key, Decimal) else key
             out[(p, o, i)] = (None, topic, key, db, table, change_id, op, len(last))
+            meta[(p, o, i)] = (r["timestamp"], db, table, change_id, op)
     return out, cells_out
 
 
