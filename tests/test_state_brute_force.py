@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -171,3 +172,81 @@ def test_loan_status_history(spark, feeds, folder):
     assert set(got) == set(want)
     for k, w in want.items():
         assert got[k][0] == w[0] and got[k][1] == w[1] and _eq(got[k][2], w[2]), (k, got[k], w)
+
+
+def _same_value(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if str(a) == str(b):
+        return True
+    try:
+        return Decimal(str(a)) == Decimal(str(b))
+    except ArithmeticError:
+        return False
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_before_image_breaks(spark, feeds, folder):
+    data_dir, rows = feeds[folder]
+    by_row = defaultdict(dict)
+    for r in rows:
+        if r["id"] is None or _ums(r) is None:
+            continue
+        by_row[(r["db"], r["table"], _key_text(r["id"]))].setdefault(_ums(r), r)
+    want = set()
+    for k, changes in by_row.items():
+        ordered = [changes[u] for u in sorted(changes)]
+        for prev, cur in zip(ordered, ordered[1:]):
+            if cur["op"] != "u":
+                continue
+            for name, (_, before, _, _) in cur["cells"].items():
+                if name in prev["cells"] and not _same_value(before, prev["cells"][name][0]):
+                    want.add((*k, _ums(cur), name))
+    got = {(r["db_name"], r["table_name"], r["change_id"], r["ums_id"], r["column_name"])
+           for r in cdc_plans.before_image_breaks(spark, data_dir).collect()}
+    assert got == want
+
+
+SETTLED = {"FINISH", "PREPAYMENT_FINISH"}
+
+
+def _money(text):
+    if text is None or str(text).strip() == "":
+        return Decimal(0)
+    t = str(text).strip()
+    if not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", t):
+        return None
+    v = Decimal(t).quantize(Decimal(1), rounding="ROUND_HALF_UP")
+    return v if abs(v) < 10**10 else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_raw_to_repayment_facts(spark, feeds, folder):
+    from changeflow.plans import repayment
+    from changeflow.sources.config import declared_columns
+
+    data_dir, rows = feeds[folder]
+    required = set(declared_columns(spark, data_dir, "mt_loan"))
+    best = {}
+    for r in rows:
+        if r["table"] != "mt_loan" or r["db"] != "lending" or not required <= set(r["cells"]):
+            continue
+        c = r["cells"]
+        sn, sb = c["status"][0] in SETTLED, c["status"][1] in SETTLED
+        if not (sn or sb):
+            continue
+        mn = _money(c["amount"][0]) if sn else Decimal(0)
+        mb = _money(c["amount"][1]) if sb else Decimal(0)
+        if mn is None or mb is None:
+            continue
+        ums = c["_ums_id_"][0]
+        fact = (c["rowkey"][0], r["id"], mn - mb, c["borrower"][0])
+        if ums not in best or r["pos"] > best[ums][0]:
+            best[ums] = (r["pos"], fact)
+    got = {r["ums_id"]: (r["row_key"], r["loan_id"], r["amount"], r["user_id"])
+           for r in repayment.raw_to_repayment_facts(spark, data_dir).collect()}
+    assert {str(k) for k in got} == {str(k) for k in best}
+    by_text = {str(k): v for k, v in best.items()}
+    for k, g in got.items():
+        w = by_text[str(k)][1]
+        assert all(_eq(x, y) for x, y in zip(g, w)), (k, g, w)
