@@ -47,6 +47,22 @@ def write_batch_once(
     return True
 
 
+def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = None, **options: str) -> None:
+    """Write ``topic`` (unless fixed by ``topic``), ``key`` and ``value`` columns to Kafka.
+
+    Spark's Kafka sink is at-least-once: a retried batch may publish again,
+    so readers drop repeated messages within a window
+    (:func:`changeflow.streaming.jobs.dedupe_stream`) or, for facts, keep one
+    message per key.
+    """
+    writer = df.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    if topic:
+        writer = writer.option("topic", topic)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
 def latest_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge-on-read view of an upsert log: the row of the highest batch per key."""
     values = [c for c in table.columns if c not in keys and c != BATCH_COLUMN]
