@@ -39,3 +39,25 @@ def connected_components(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1
         if changed.limit(1).count() == 0:
             break
     return labels
+
+
+def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
+    """Smallest ``left`` id connected to each ``left`` vertex through shared ``right`` vertices.
+
+    ``links`` holds non-NULL ``left`` and ``right`` columns. Each round moves
+    labels two hops (left -> right -> left) and checkpoints the left labels,
+    so the number of rounds is half the left-to-left diameter. Returns
+    ``(left, label)``.
+    """
+    checkpoint_root(links.sparkSession)
+    pairs = links.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
+    labels = pairs.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
+    for _ in range(max_rounds):
+        right_labels = pairs.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
+        offered = pairs.join(right_labels, "r").select("l", "label")
+        new = labels.unionByName(offered).groupBy("l").agg(F.min("label").alias("label")).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "l").where(F.col("label") != F.col("old"))
+        labels = new
+        if changed.limit(1).count() == 0:
+            break
+    return labels.withColumnRenamed("l", left)

@@ -250,3 +250,44 @@ def test_raw_to_repayment_facts(spark, feeds, folder):
     for k, g in got.items():
         w = by_text[str(k)][1]
         assert all(_eq(x, y) for x, y in zip(g, w)), (k, g, w)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_account_link_groups_union_find(spark, feeds, folder):
+    data_dir, rows = feeds[folder]
+    bills = defaultdict(list)
+    for r in rows:
+        if r["table"] == "mt_loan_billing" and r["id"] is not None and _ums(r) is not None:
+            bills[(r["db"], _key_text(r["id"]))].append(r)
+    links = set()
+    for changes in bills.values():
+        last = max(changes, key=lambda r: (_ums(r), r["pos"]))
+        if last["op"] == "d":
+            continue
+        u = last["cells"].get("user_id", (None,))[0]
+        a = last["cells"].get("account_id", (None,))[0]
+        if u not in (None, "") and a not in (None, ""):
+            links.add((str(u), str(a)))
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u, a in links:
+        parent[find(("u", u))] = find(("a", a))
+    members = defaultdict(lambda: (set(), set()))
+    for u, a in links:
+        root = find(("u", u))
+        members[root][0].add(u)
+        members[root][1].add(a)
+    want = {}
+    for users, accounts in members.values():
+        group = min(users, key=lambda x: x.encode("utf-8"))
+        for u in users:
+            want[u] = (group, len(users), len(accounts))
+    got = {r["user_id"]: (r["group_id"], r["users"], r["accounts"])
+           for r in state.account_link_groups(spark, data_dir).collect()}
+    assert got == want
