@@ -104,3 +104,22 @@ def test_window_and_total_jobs_equal_batch(spark, sf001):
     )
     assert _same_rows(jobs.repaid_total_query(spark, sf001), totals)
     assert _same_rows(jobs.repayment_fact_query(spark, sf001), repayment.repayment_facts(spark, sf001))
+
+
+def test_split_job_across_restarts_equals_batch(spark, sf001, scratch):
+    from changeflow.plans import cdc
+
+    landing = os.path.join(scratch, "landing")
+    folders = _split_into_files(spark, sf001, "cdc_feed", os.path.join(scratch, "in"))
+    os.makedirs(landing)
+    out, quarantine, ck = (os.path.join(scratch, n) for n in ("routed", "quarantine", "ck"))
+    for i, f in enumerate(folders):
+        for name in os.listdir(f):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(f, name), os.path.join(landing, f"p{i}-{name}"))
+        jobs.split_job(stream_landed_topic(spark, landing, "*.parquet"), out, quarantine, ck)
+    cols = cdc.SPLIT_COLUMNS
+    streamed = spark.read.parquet(out).select(*cols)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, cdc.split_rows(spark, sf001).select(*cols).collect()))
+    rejected = spark.read.parquet(quarantine).select("partition", "offset", "row_pos", "reason", "raw_value")
+    assert sorted(map(repr, rejected.collect())) == sorted(map(repr, cdc.cdc_reject_quarantine(spark, sf001).collect()))
