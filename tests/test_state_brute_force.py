@@ -291,3 +291,49 @@ def test_account_link_groups_union_find(spark, feeds, folder):
     got = {r["user_id"]: (r["group_id"], r["users"], r["accounts"])
            for r in state.account_link_groups(spark, data_dir).collect()}
     assert got == want
+
+
+def _dec2(text):
+    if text is None:
+        return None
+    t = str(text).strip()
+    if not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", t):
+        return None
+    return Decimal(t).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+
+
+def _last_live(rows, table):
+    groups = defaultdict(list)
+    for r in rows:
+        if r["table"] == table and r["id"] is not None and _ums(r) is not None:
+            groups[(r["db"], _key_text(r["id"]))].append(r)
+    out = {}
+    for k, changes in groups.items():
+        last = max(changes, key=lambda r: (_ums(r), r["pos"]))
+        if last["op"] != "d":
+            out[k] = last
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bill_repayment_reconciliation(spark, feeds, folder):
+    data_dir, rows = feeds[folder]
+    collected = defaultdict(lambda: [0, Decimal(0)])
+    for (db, _), a in _last_live(rows, "mt_loan_billing_detail").items():
+        cells = a["cells"]
+        billing = cells.get("billing_id", (None,))[0]
+        if billing is None or cells.get("status", (None,))[0] != "SUCCESS":
+            continue
+        c = collected[(db, str(billing))]
+        c[0] += 1
+        for part in ("actual_principal", "actual_interest", "actual_penalty", "actual_late_fee"):
+            v = _dec2(cells.get(part, (None,))[0])
+            c[1] += v if v is not None else 0
+    want = {}
+    for (db, bill_id), b in _last_live(rows, "mt_loan_billing").items():
+        repaid = _dec2(b["cells"].get("repaid_amount", (None,))[0])
+        n, total = collected.get((db, bill_id), (0, Decimal(0)))
+        want[(db, bill_id)] = (n, total, repaid is not None and repaid == total)
+    got = {(r["db_name"], r["bill_id"]): (r["successes"], r["collected"], r["matched"])
+           for r in state.bill_repayment_reconciliation(spark, data_dir).collect()}
+    assert got == want
