@@ -40,9 +40,6 @@ REASONS = RECORD_REASONS + ROW_REASONS
 # derived from it.
 OP_POSITION = 2
 
-CELL_TYPE = "struct<nowValue: string, beforeValue: string, type: string, updated: boolean>"
-
-
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Add the parsed envelope ``env`` and the record-level quarantine reason.
 
@@ -204,11 +201,6 @@ def cell(name: str, part: str = "now_value", cells: str = "cells") -> Column:
     return _cell_value(F.col(cells), name, part)
 
 
-def has_cell(name: str, cells: str = "cells") -> Column:
-    """Whether the row change carries a cell for ``name``."""
-    return F.exists(F.col(cells), lambda c: c["column_name"] == F.lit(name))
-
-
 def valid_changes(normalized: DataFrame) -> DataFrame:
     """Valid output rows (row changes and DDL events)."""
     return normalized.where(F.col("reason").isNull())

@@ -8,7 +8,6 @@ read once on the driver with a size guard.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.session import collect_bounded
 from changeflow.sources.topics import read_table
@@ -31,9 +30,3 @@ def declared_columns_map(spark: SparkSession, data_dir: str) -> dict[str, list[s
 def declared_columns(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """The declared columns of one table (empty when the table is not declared)."""
     return declared_columns_map(spark, data_dir).get(table, [])
-
-
-def enabled_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """Enabled allow-list entries (exact names, each once)."""
-    df = read_table(spark, data_dir, "route_allow").where(F.col("enabled")).select("table_name").distinct()
-    return sorted(r["table_name"] for r in collect_bounded(df, MAX_DECLARED_COLUMNS))

@@ -79,3 +79,28 @@ def test_sessionize_matches_brute_force(spark):
                 start = t
             prev = t
             assert got[o] == start.replace(tzinfo=None) or got[o] == start
+
+
+def test_connected_components_matches_union_find(spark):
+    from changeflow.operators.graph import connected_components
+
+    rng = random.Random(3)
+    edges = [(f"v{rng.randint(0, 60)}", f"v{rng.randint(0, 60)}") for _ in range(70)] + [("hub", f"v{i}") for i in range(5)]
+    vertices = sorted({v for e in edges for v in e})
+    parent = {v: v for v in vertices}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        parent[find(a)] = find(b)
+    groups = {}
+    for v in vertices:
+        groups.setdefault(find(v), []).append(v)
+    want = {v: min(g) for g in groups.values() for v in g}
+    e = spark.createDataFrame(edges, "a string, b string")
+    seeds = spark.createDataFrame([(v, v) for v in vertices], "vertex string, label string")
+    got = {r["vertex"]: r["label"] for r in connected_components(e, seeds).collect()}
+    assert got == want
