@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.session import path_exists, touch
+from changeflow.session import list_children, path_exists, read_text_file, touch
 
 BATCH_COLUMN = "batch_id"
 COMMITS = "_commits"
@@ -100,3 +101,54 @@ def run_to_completion(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] | None:
+    marks = [n for n in list_children(spark, f"{log_dir}/{SNAPSHOTS}/_current") if n.isdigit()]
+    if not marks:
+        return None
+    upto = max(int(n) for n in marks)
+    attempt = read_text_file(spark, f"{log_dir}/{SNAPSHOTS}/_current/{upto}").strip()
+    return upto, f"{log_dir}/{SNAPSHOTS}/{attempt}"
+
+
+def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Latest row per key of an upsert log written with ``partition_by=["batch_id"]``.
+
+    Reads the newest compacted snapshot (if any) plus only the batches written
+    after it; the batch folders before it are pruned by partition.
+    """
+    snap = _latest_snapshot(spark, log_dir)
+    log = spark.read.parquet(log_dir)
+    if snap is None:
+        return latest_rows(log, keys)
+    upto, path = snap
+    newer = log.where(F.col(BATCH_COLUMN) > F.lit(upto))
+    return latest_rows(spark.read.parquet(path).unionByName(newer), keys)
+
+
+def compact_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> int | None:
+    """Write the latest row per key up to the last committed batch as a snapshot.
+
+    The snapshot keeps each row's ``batch_id``; it is written to a folder of
+    its own and becomes visible only when its marker is written, so readers
+    never see a half-written snapshot. Returns the batch it covers.
+    """
+    done = [int(n) for n in list_children(spark, f"{log_dir}/{COMMITS}") if n.isdigit()]
+    if not done:
+        return None
+    upto = max(done)
+    snap = _latest_snapshot(spark, log_dir)
+    log = spark.read.parquet(log_dir).where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    if snap is not None:
+        log = spark.read.parquet(snap[1]).unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(snap[0])))
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    last = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("__last")
+    latest = log.groupBy(*keys).agg(last).select(*keys, "__last.*")
+    attempt = f"upto={upto}-{uuid.uuid4().hex[:12]}"
+    latest.write.parquet(f"{log_dir}/{SNAPSHOTS}/{attempt}")
+    touch(spark, f"{log_dir}/{SNAPSHOTS}/_current/{upto}", attempt)
+    return upto

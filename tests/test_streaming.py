@@ -123,3 +123,25 @@ def test_split_job_across_restarts_equals_batch(spark, sf001, scratch):
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, cdc.split_rows(spark, sf001).select(*cols).collect()))
     rejected = spark.read.parquet(quarantine).select("partition", "offset", "row_pos", "reason", "raw_value")
     assert sorted(map(repr, rejected.collect())) == sorted(map(repr, cdc.cdc_reject_quarantine(spark, sf001).collect()))
+
+
+def test_compacted_upsert_log_reads_the_same(spark, sf001, scratch):
+    from changeflow.streaming.sinks import compact_upsert_log, read_upsert_log
+
+    landing = os.path.join(scratch, "landing")
+    folders = _split_into_files(spark, sf001, "cdc_feed", os.path.join(scratch, "in"))
+    os.makedirs(landing)
+    out, ck = os.path.join(scratch, "loans"), os.path.join(scratch, "ck")
+    for i, f in enumerate(folders):
+        for name in os.listdir(f):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(f, name), os.path.join(landing, f"p{i}-{name}"))
+        jobs.loan_upsert_job(stream_landed_topic(spark, landing, "*.parquet"), out, ck)
+        if i == 1:
+            before = sorted(map(repr, read_upsert_log(spark, out, ["db_name", "loan_id"]).collect()))
+            assert compact_upsert_log(spark, out, ["db_name", "loan_id"]) is not None
+            after = sorted(map(repr, read_upsert_log(spark, out, ["db_name", "loan_id"]).collect()))
+            assert before == after
+    batch = state.loan_state(spark, sf001)
+    streamed = jobs.current_loans(spark, out)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
