@@ -298,3 +298,62 @@ SELECT arg_max(row_key, {'p': "partition", 'o': "offset"}) AS row_key, ums_id,
        arg_max(user_id, {'p': "partition", 'o': "offset"}) AS user_id
 FROM ok GROUP BY ums_id
 """
+
+
+# Reference SQL (DuckDB): routed change records that lack a required member or declared cell.
+STRICT_FIELD_REJECTS_SQL = r"""
+WITH r AS (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM routed_changes),
+t AS (
+  SELECT *, CASE WHEN suffix(topic, 'mt_loan_billing_detail') THEN 'mt_loan_billing_detail'
+                 WHEN suffix(topic, 'mt_loan_billing') THEN 'mt_loan_billing'
+                 WHEN suffix(topic, 'mt_loan') THEN 'mt_loan' END AS tbl
+  FROM r
+),
+req AS (
+  SELECT table_name, list(column_name) AS cols
+  FROM (SELECT DISTINCT table_name, column_name FROM declared_columns) GROUP BY table_name
+),
+v AS (SELECT t.*, req.cols, coalesce(s IS NOT NULL AND json_valid(s), false) AS is_json FROM t JOIN req ON t.tbl = req.table_name),
+k AS (
+  SELECT *,
+    CASE WHEN is_json AND json_type(s) = 'OBJECT' THEN json_keys(s) ELSE [] END AS top,
+    CASE WHEN is_json AND json_type(s) = 'OBJECT' AND json_type(s, '$.fields') = 'OBJECT'
+         THEN json_keys(s, '$.fields') ELSE [] END AS cells
+  FROM v
+),
+m AS (
+  SELECT *, list_sort(list_distinct(list_concat(
+           list_filter(['dbName', 'id', 'fields', 'ddl', 'tableName'], lambda x: NOT list_contains(top, x)),
+           list_filter(cols, lambda x: NOT list_contains(cells, x))))) AS missing_names
+  FROM k
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN NOT is_json THEN '<invalid_json>' ELSE array_to_string(missing_names, ',') END AS missing
+FROM m WHERE NOT is_json OR len(missing_names) > 0
+"""
+
+# Reference SQL (DuckDB): the loan change table of the routed loan topic.
+LOAN_CHANGE_TABLE_SQL = r"""
+WITH r AS (
+  SELECT "partition", "offset", decode(value) AS s FROM routed_changes WHERE topic = 'dwb_lending_mt_loan'
+),
+req AS (SELECT list(column_name) AS cols FROM declared_columns WHERE table_name = 'mt_loan'),
+passing AS (
+  SELECT r.* FROM r, req
+  WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+    AND list_has_all(json_keys(s), ['dbName', 'id', 'fields', 'ddl', 'tableName'])
+    AND list_has_all(coalesce(json_keys(s, '$.fields'), []), req.cols)
+)
+SELECT "partition", "offset",
+       json_extract_string(s, '$.dbName') AS db_name,
+       json_extract_string(s, '$.id') AS loan_id,
+       json_extract_string(s, '$.fields._ums_id_.nowValue') AS ums_id,
+       json_extract_string(s, '$.fields.rowkey.nowValue') AS row_key,
+       json_extract_string(s, '$.fields.status.nowValue') AS status_now,
+       json_extract_string(s, '$.fields.status.beforeValue') AS status_before,
+       json_extract_string(s, '$.fields.amount.nowValue') AS amount_now,
+       json_extract_string(s, '$.fields.amount.beforeValue') AS amount_before,
+       json_extract_string(s, '$.fields.borrower.nowValue') AS borrower_now,
+       json_extract_string(s, '$.fields.borrower.beforeValue') AS borrower_before
+FROM passing
+"""
