@@ -54,10 +54,15 @@ def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: in
     labels = pairs.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
     for _ in range(max_rounds):
         right_labels = pairs.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        offered = pairs.join(right_labels, "r").select("l", "label")
-        new = labels.unionByName(offered).groupBy("l").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "l").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
+        offered = pairs.join(right_labels, "r").select("l", "label", F.lit(None).cast("string").alias("old"))
+        own = labels.select("l", "label", F.col("label").alias("old"))
+        new = (
+            own.unionByName(offered)
+            .groupBy("l")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+            .checkpoint()
+        )
+        labels = new.select("l", "label")
+        if new.where(F.col("label") < F.col("old")).limit(1).count() == 0:
             break
     return labels.withColumnRenamed("l", left)
