@@ -5,7 +5,7 @@ under ANSI mode: malformed input gives NULL, never a task failure.
 """
 
 from changeflow.functions.money import decimal_text, money, plain_decimal
-from changeflow.functions.text import json_text, variant_present
+from changeflow.functions.text import fenced, json_text, variant_present
 from changeflow.functions.timefmt import (
     parse_utc,
     utc_date,
@@ -14,6 +14,7 @@ from changeflow.functions.timefmt import (
 
 __all__ = [
     "decimal_text",
+    "fenced",
     "json_text",
     "money",
     "parse_utc",

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.text import fenced, json_text, variant_present
+
 # The whole line, anchored at both ends: client, ident, user, [time],
 # "method target protocol", status, bytes, "referer", "agent", "request time".
 LOG_LINE = (
@@ -29,10 +31,10 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add ``has_message`` (field check passed), ``message`` and ``host``."""
-    doc = F.try_parse_json(F.col("value").cast("string"))
+    doc = F.try_parse_json(json_text(F.col("value")))
     return (
-        records.withColumn("__doc", doc)
-        .withColumn("has_message", F.try_variant_get(F.col("__doc"), "$.message", "variant").isNotNull())
+        fenced(records, [doc.alias("__doc")])
+        .withColumn("has_message", variant_present(F.col("__doc"), "$.message"))
         .withColumn("message", F.try_variant_get(F.col("__doc"), "$.message", "string"))
         .withColumn("host", F.try_variant_get(F.col("__doc"), "$.host", "string"))
         .drop("__doc")

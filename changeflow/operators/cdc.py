@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.text import fenced, json_text
+
 # Shape read from every envelope. Casting the parsed variant to it is
 # field-wise: a member of the wrong type becomes NULL, not an error.
 ENVELOPE_TYPE = (
@@ -45,19 +47,8 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
 
     ``records`` has topic columns; ``value`` holds UTF-8 JSON bytes.
     """
-    env = F.try_parse_json(F.col("value").cast("string")).try_cast(ENVELOPE_TYPE)
-    return _fenced(records, [env.alias("env")]).withColumn("record_reason", _record_reason(F.col("env")))
-
-
-def _fenced(df: DataFrame, columns: list[Column]) -> DataFrame:
-    """Add ``columns`` through a generator so each is evaluated exactly once per row.
-
-    Catalyst pushes filters below projections and inlines aliased
-    expressions into them; for a JSON parse or a cells array that would
-    repeat the costly expression once per reference. A generator's output is
-    an attribute the optimizer cannot inline.
-    """
-    return df.select("*", F.inline_outer(F.array(F.struct(*columns))))
+    env = F.try_parse_json(json_text(F.col("value"))).try_cast(ENVELOPE_TYPE)
+    return fenced(records, [env.alias("env")]).withColumn("record_reason", _record_reason(F.col("env")))
 
 
 def _record_reason(e: Column) -> Column:
@@ -139,7 +130,7 @@ def normalize(records: DataFrame, first_row_only: bool = False) -> DataFrame:
     cells = _cells(
         F.col("__fields"), F.col("__names"), F.col("__rnames"), F.col("__tuple"), F.col("op_code"), F.col("__before")
     )
-    with_cells = _fenced(staged, [cells.alias("cells")]).drop(
+    with_cells = fenced(staged, [cells.alias("cells")]).drop(
         "__fields", "__tuple", "__before", "__names", "__rnames"
     )
     valid_row = F.col("reason").isNull() & ~F.col("is_ddl")
