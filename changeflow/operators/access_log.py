@@ -46,11 +46,17 @@ def counted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("has_message") & F.col("message").isNotNull())
 
 
-def parse_line(message: Column) -> Column:
-    """Parsed fields of a log line as a struct; ``parsed`` is false (fields NULL) when the form does not match."""
+def line_parts(message: Column) -> tuple[Column, Column]:
+    """The two regular-expression passes over a line: its groups split apart, and the match test."""
     template = _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))
     parts = F.split(F.regexp_replace(message, LOG_LINE, template), _SEP, -1)
-    matched = F.coalesce(message.rlike(LOG_LINE), F.lit(False)) & (F.size(parts) == _GROUPS)
+    matched = F.coalesce(message.rlike(LOG_LINE), F.lit(False))
+    return parts, matched
+
+
+def line_fields(parts: Column, matched: Column) -> Column:
+    """Parsed fields as a struct from :func:`line_parts`; ``parsed`` false (fields NULL) without a match."""
+    matched = matched & (F.size(parts) == _GROUPS)
     log_time = F.try_to_timestamp(F.get(parts, 3), F.lit(LOG_TIME_FORMAT))
     status = F.get(parts, 7).try_cast("int")
     size = F.get(parts, 8).try_cast("bigint")
@@ -73,10 +79,22 @@ def parse_line(message: Column) -> Column:
     )
 
 
+def parse_line(message: Column) -> Column:
+    """Parsed fields of a log line as a struct; ``parsed`` is false (fields NULL) when the form does not match."""
+    return line_fields(*line_parts(message))
+
+
 def parsed_lines(records: DataFrame) -> DataFrame:
-    """Counted records with their parsed fields as top-level columns."""
+    """Counted records with their parsed fields as top-level columns.
+
+    The two regular-expression passes run once per line behind a generator;
+    the fields are then cheap lookups into their result.
+    """
     rows = counted(parse_records(records))
-    return rows.select("*", parse_line(F.col("message")).alias("__p")).select("*", "__p.*").drop("__p")
+    parts, matched = line_parts(F.col("message"))
+    staged = fenced(rows, [parts.alias("__parts"), matched.alias("__matched")])
+    fields = line_fields(F.col("__parts"), F.col("__matched"))
+    return staged.select("*", fields.alias("__p")).select("*", "__p.*").drop("__p", "__parts", "__matched")
 
 
 def endpoint(path: Column) -> Column:
