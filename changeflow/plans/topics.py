@@ -84,9 +84,11 @@ def broker_time_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_after_commit(spark: SparkSession, data_dir: str, group: str = "cdc_split") -> DataFrame:
     """Raw change records from each partition's current committed position of ``group``."""
-    recs = distinct_records(read_table(spark, data_dir, "cdc_feed"))
+    recs = read_table(spark, data_dir, "cdc_feed")
     commits = current_commits(read_table(spark, data_dir, "consumer_commits"), group)
-    return read_from_commits(recs, commits).select(
+    # The position filter runs before copies are removed (both depend only on
+    # the position), so only the records after the commit are shuffled.
+    return distinct_records(read_from_commits(recs, commits)).select(
         "partition", "offset", F.col("value").cast("string").alias("value")
     )
 
