@@ -145,3 +145,31 @@ def test_compacted_upsert_log_reads_the_same(spark, sf001, scratch):
     batch = state.loan_state(spark, sf001)
     streamed = jobs.current_loans(spark, out)
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
+
+
+def test_window_job_across_restarts_equals_batch(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    # Arrivals follow broker time: the first half of the month, then the rest.
+    landing = os.path.join(scratch, "landing")
+    df = read_table(spark, sf001, "access_log")
+    middle = df.agg(F.expr("timestamp_seconds(cast((min(unix_seconds(timestamp)) + max(unix_seconds(timestamp))) / 2 as bigint))")).first()[0]
+    folders = []
+    for i, cond in enumerate([F.col("timestamp") < F.lit(middle), F.col("timestamp") >= F.lit(middle)]):
+        path = os.path.join(scratch, "in", f"part{i}")
+        df.where(cond).coalesce(1).write.parquet(path)
+        folders.append(path)
+    os.makedirs(landing)
+    out, ck = os.path.join(scratch, "windows"), os.path.join(scratch, "ck")
+    for i, f in enumerate(folders):
+        for name in os.listdir(f):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(f, name), os.path.join(landing, f"p{i}-{name}"))
+        jobs.status_per_minute_job(stream_landed_topic(spark, landing, "*.parquet"), out, ck)
+    closed = spark.read.parquet(out).select("window_start", "status_class", "requests", "bytes")
+    still_open = jobs.open_windows(spark, ck).select(
+        F.col("window.start").alias("window_start"), "status_class", F.col("count").alias("requests"),
+        F.col("sum").alias("bytes"),
+    )
+    both = closed.unionByName(still_open)
+    assert _same_rows(both, logs.log_status_per_minute_batch(spark, sf001))
