@@ -357,3 +357,83 @@ SELECT "partition", "offset",
        json_extract_string(s, '$.fields.borrower.beforeValue') AS borrower_before
 FROM passing
 """
+
+
+# Reference SQL (DuckDB): routed loan records passing the strict check, with their loan cells (a CTE).
+LOAN_CELLS_CTE = r"""
+WITH r AS (
+  SELECT "partition", "offset", decode(value) AS s FROM routed_changes WHERE topic = 'dwb_lending_mt_loan'
+),
+req AS (SELECT list(column_name) AS cols FROM declared_columns WHERE table_name = 'mt_loan'),
+passing AS (
+  SELECT r.* FROM r, req
+  WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+    AND list_has_all(json_keys(s), ['dbName', 'id', 'fields', 'ddl', 'tableName'])
+    AND list_has_all(coalesce(json_keys(s, '$.fields'), []), req.cols)
+),
+c AS (
+  SELECT "partition", "offset",
+         json_extract_string(s, '$.fields.rowkey.nowValue') AS row_key,
+         json_extract_string(s, '$.fields._ums_id_.nowValue') AS ums_id,
+         json_extract_string(s, '$.id') AS loan_id,
+         json_extract_string(s, '$.fields.borrower.nowValue') AS borrower,
+         coalesce(json_extract_string(s, '$.fields.status.nowValue') IN ('FINISH', 'PREPAYMENT_FINISH'), false) AS sn,
+         coalesce(json_extract_string(s, '$.fields.status.beforeValue') IN ('FINISH', 'PREPAYMENT_FINISH'), false) AS sb,
+         json_extract_string(s, '$.fields.amount.nowValue') AS an,
+         json_extract_string(s, '$.fields.amount.beforeValue') AS ab
+  FROM passing
+),
+legs AS (
+  SELECT "partition", "offset", 'credit' AS leg, row_key, ums_id, loan_id, borrower, an AS t, true AS is_now FROM c WHERE sn
+  UNION ALL
+  SELECT "partition", "offset", 'reversal', row_key, ums_id, loan_id, borrower, ab, false FROM c WHERE sb
+),
+money AS (
+  SELECT *, CASE WHEN t IS NULL OR trim(t) = '' THEN CAST(0 AS DECIMAL(38, 0))
+                 WHEN regexp_full_match(trim(t), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                   THEN round(TRY_CAST(trim(t) AS DECIMAL(38, 10)), 0) END AS v
+  FROM legs
+),
+ok AS (SELECT * FROM money WHERE v IS NOT NULL AND abs(v) < 10000000000)
+"""
+
+# Reference SQL (DuckDB): credit and reversal legs stacked.
+UNION_LEGS_SQL = LOAN_CELLS_CTE + """
+SELECT "partition", "offset", leg, row_key, ums_id, loan_id,
+       CAST(CASE WHEN is_now THEN v ELSE 0 END AS DECIMAL(21, 0)) AS now_amount,
+       CAST(CASE WHEN is_now THEN 0 ELSE v END AS DECIMAL(21, 0)) AS before_amount, borrower
+FROM ok
+"""
+
+# Reference SQL (DuckDB): grouped repayment delta per change identity.
+DELTA_GROUPED_SQL = LOAN_CELLS_CTE + """
+SELECT row_key, ums_id, loan_id, borrower,
+       CAST(sum(CASE WHEN is_now THEN v ELSE 0 END) - sum(CASE WHEN is_now THEN 0 ELSE v END) AS DECIMAL(21, 0))
+         AS amount
+FROM ok GROUP BY row_key, ums_id, loan_id, borrower
+"""
+
+# Reference SQL (DuckDB): the bill change table of the routed bill topic.
+BILLING_CHANGE_TABLE_SQL = r"""
+WITH r AS (
+  SELECT "partition", "offset", decode(value) AS s FROM routed_changes WHERE topic = 'dwb_lending_mt_loan_billing'
+),
+req AS (SELECT list(column_name) AS cols FROM declared_columns WHERE table_name = 'mt_loan_billing'),
+passing AS (
+  SELECT r.* FROM r, req
+  WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+    AND list_has_all(json_keys(s), ['dbName', 'id', 'fields', 'ddl', 'tableName'])
+    AND list_has_all(coalesce(json_keys(s, '$.fields'), []), req.cols)
+)
+SELECT "partition", "offset",
+       json_extract_string(s, '$.dbName') AS db_name,
+       json_extract_string(s, '$.id') AS bill_id,
+       json_extract_string(s, '$.fields.loan_id.nowValue') AS loan_id,
+       json_extract_string(s, '$.fields.user_id.nowValue') AS user_id,
+       json_extract_string(s, '$.fields.status.nowValue') AS status_now,
+       json_extract_string(s, '$.fields.status.beforeValue') AS status_before,
+       json_extract_string(s, '$.fields.due_amount.nowValue') AS due_amount_now,
+       json_extract_string(s, '$.fields.repaid_amount.nowValue') AS repaid_amount_now,
+       json_extract_string(s, '$.fields.repaid_amount.beforeValue') AS repaid_amount_before
+FROM passing
+"""

@@ -221,3 +221,28 @@ SELECT c.group_id, c.topic, c."partition", c.committed, e.end_offset,
        c.last_commit_at
 FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition"
 """
+
+# Reference SQL: messages sent at two or more positions of one topic (equal value bytes).
+REDELIVERED_MESSAGES_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+  FROM (SELECT topic, "partition", "offset", value FROM cdc_feed
+        UNION ALL SELECT topic, "partition", "offset", value FROM routed_changes
+        UNION ALL SELECT topic, "partition", "offset", value FROM access_log)
+  WHERE value IS NOT NULL
+)
+SELECT topic, sha256(value) AS value_hash, min({'p': "partition", 'o': "offset"}).p AS first_partition,
+       min({'p': "partition", 'o': "offset"}).o AS first_offset, count(*) AS sends
+FROM t GROUP BY topic, value HAVING count(*) >= 2
+"""
+
+# Reference SQL: routed records kept after dropping copies seen within ten minutes before them.
+DEDUPE_REDELIVERED_SQL = """
+WITH t AS (
+  SELECT topic, "partition", "offset", "timestamp", value,
+         lag("timestamp") OVER (PARTITION BY topic, value ORDER BY "timestamp", "partition", "offset") AS prev
+  FROM routed_changes
+)
+SELECT topic, "partition", "offset", decode(value) AS value FROM t
+WHERE value IS NULL OR prev IS NULL OR epoch_us("timestamp") - epoch_us(prev) > 600000000
+"""
