@@ -437,3 +437,35 @@ SELECT "partition", "offset",
        json_extract_string(s, '$.fields.repaid_amount.beforeValue') AS repaid_amount_before
 FROM passing
 """
+
+# Reference SQL (DuckDB): payment-attempt changes of both databases' routed topics.
+BILLING_DETAIL_CHANGE_TABLE_SQL = r"""
+WITH r AS (
+  SELECT topic, "partition", "offset", decode(value) AS s FROM routed_changes
+  WHERE topic IN ('dwb_lending_mt_loan_billing_detail', 'dwb_lending_v2_mt_loan_billing_detail')
+),
+req AS (SELECT list(column_name) AS cols FROM declared_columns WHERE table_name = 'mt_loan_billing_detail'),
+passing AS (
+  SELECT r.* FROM r, req
+  WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+    AND list_has_all(json_keys(s), ['dbName', 'id', 'fields', 'ddl', 'tableName'])
+    AND list_has_all(coalesce(json_keys(s, '$.fields'), []), req.cols)
+)
+SELECT topic, "partition", "offset",
+       json_extract_string(s, '$.dbName') AS db_name,
+       json_extract_string(s, '$.id') AS detail_id,
+       json_extract_string(s, '$.fields.billing_id.nowValue') AS billing_id,
+       json_extract_string(s, '$.fields.loan_id.nowValue') AS loan_id,
+       json_extract_string(s, '$.fields.status.nowValue') AS status_now,
+       json_extract_string(s, '$.fields.status.beforeValue') AS status_before,
+       json_extract_string(s, '$.fields.actual_principal.nowValue') AS actual_principal_now,
+       json_extract_string(s, '$.fields.actual_interest.nowValue') AS actual_interest_now
+FROM passing
+"""
+
+# Reference SQL (DuckDB): net repaid amount per borrower over the repayment facts.
+REPAID_PER_BORROWER_SQL = (
+    "SELECT user_id, CAST(sum(amount) AS DECIMAL(31, 0)) AS net, count(*) AS facts,"
+    " count(*) FILTER (WHERE amount > 0) AS credits, count(*) FILTER (WHERE amount < 0) AS reversals"
+    " FROM (" + REPAYMENT_FACTS_SQL + ") GROUP BY user_id"
+)
