@@ -324,3 +324,158 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__prev.now_value").alias("expected"),
         F.col("before_value").alias("found"),
     )
+
+
+# Reference SQL (DuckDB): raw envelopes normalized into output rows and rejects (a CTE).
+# `out_rows` holds one row per published change or DDL event, `rejects` one row per quarantined
+# record (row_pos NULL) or payload row, and `cell_rows` one row per cell of a published change.
+NORMALIZED_CTE = r"""
+WITH rec AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", try(decode(value)) AS s FROM cdc_feed
+),
+good AS (SELECT * FROM rec WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'),
+g1 AS (
+  SELECT *, json_type(s, '$.schema') AS schema_t, json_type(s, '$.schema.ddl') AS ddl_t,
+         json_type(s, '$.header') AS header_t, json_type(s, '$.payload') AS payload_t,
+         json_type(s, '$.schema.fields') AS fields_t,
+         json_extract_string(s, '$.header.schemaName') AS db_name,
+         json_extract_string(s, '$.header.tableName') AS table_name
+  FROM good
+),
+g2 AS (SELECT *, CASE WHEN ddl_t = 'BOOLEAN' THEN json_extract_string(s, '$.schema.ddl') = 'true' END AS ddl FROM g1),
+g3 AS (
+  SELECT *, CASE
+      WHEN schema_t IS DISTINCT FROM 'OBJECT' OR ddl IS NULL THEN 'missing_schema'
+      WHEN header_t IS DISTINCT FROM 'OBJECT' THEN 'missing_header'
+      WHEN NOT ddl AND (payload_t IS DISTINCT FROM 'ARRAY' OR json_array_length(s, '$.payload') = 0) THEN 'empty_payload'
+      WHEN NOT ddl AND fields_t IS DISTINCT FROM 'ARRAY' THEN 'missing_fields'
+    END AS record_reason
+  FROM g2
+),
+pr AS (
+  SELECT "partition", "offset", s, db_name, table_name,
+         unnest(range(CAST(json_array_length(s, '$.payload') AS BIGINT))) AS i
+  FROM g3 WHERE record_reason IS NULL AND NOT ddl
+),
+pt AS (SELECT *, '$.payload[' || i || '].tuple' AS tp FROM pr),
+pu AS (
+  SELECT *, json_type(s, tp) AS tuple_t, json_type(s, tp || '[2]') AS op_t,
+         json_extract_string(s, tp || '[2]') AS op_code, json_array_length(s, tp) AS tlen,
+         json_array_length(s, '$.schema.fields') AS flen, json_type(s, '$.beforeUpdated') AS bu_t,
+         json_array_length(s, '$.beforeUpdated') AS bulen
+  FROM pt
+),
+rows_checked AS (
+  SELECT *, CASE
+      WHEN tuple_t IS DISTINCT FROM 'ARRAY' OR op_t IS NULL OR op_t = 'NULL' THEN 'missing_op'
+      WHEN op_code = 'u' AND (bu_t IS DISTINCT FROM 'ARRAY' OR bulen <= i) THEN 'missing_before'
+      WHEN tlen < flen THEN 'short_tuple'
+    END AS row_reason
+  FROM pu
+),
+valid_rows AS (SELECT * FROM rows_checked WHERE row_reason IS NULL),
+d AS (SELECT "partition", "offset", i, s, op_code, unnest(range(CAST(flen AS BIGINT))) AS j FROM valid_rows),
+dn AS (SELECT *, json_extract_string(s, '$.schema.fields[' || j || '].name') AS name FROM d),
+dl AS (
+  SELECT "partition", "offset", i, name, max(j) AS j FROM dn WHERE name IS NOT NULL
+  GROUP BY "partition", "offset", i, name
+),
+cell_rows AS (
+  SELECT dl."partition", dl."offset", CAST(dl.i AS INTEGER) AS row_pos, dl.name AS column_name,
+         json_extract_string(v.s, v.tp || '[' || dl.j || ']') AS now_value,
+         CASE
+           WHEN v.op_code = 'u' AND json_type(v.s, '$.beforeUpdated[' || dl.i || ']') = 'OBJECT'
+                AND json_type(v.s, '$.beforeUpdated[' || dl.i || ']."' || dl.name || '"') IS NOT NULL
+             THEN json_extract_string(v.s, '$.beforeUpdated[' || dl.i || ']."' || dl.name || '"')
+           WHEN v.op_code = 'i' THEN ''
+           ELSE json_extract_string(v.s, v.tp || '[' || dl.j || ']')
+         END AS before_value,
+         json_extract_string(v.s, '$.schema.fields[' || dl.j || '].type') AS type,
+         coalesce(CASE WHEN json_type(v.s, '$.schema.fields[' || dl.j || '].updated') = 'BOOLEAN'
+                       THEN json_extract_string(v.s, '$.schema.fields[' || dl.j || '].updated') = 'true' END, false)
+           AS updated
+  FROM dl JOIN valid_rows v ON dl."partition" = v."partition" AND dl."offset" = v."offset" AND dl.i = v.i
+),
+row_keys AS (
+  SELECT "partition", "offset", row_pos, count(*) AS n_cells,
+         max(CASE WHEN column_name = 'id' THEN now_value END) AS change_id,
+         max(CASE WHEN column_name = '_ums_op_' THEN now_value END) AS op
+  FROM cell_rows GROUP BY "partition", "offset", row_pos
+),
+out_rows AS (
+  SELECT v."partition", v."offset", CAST(v.i AS INTEGER) AS row_pos,
+         CASE WHEN v.table_name IN ('mt_loan', 'mt_loan_billing', 'mt_loan_billing_detail', 'repay_billing')
+              THEN 'dwb_' || coalesce(v.db_name, 'null') || '_' || v.table_name ELSE 'dwb_default_topic' END AS topic,
+         coalesce(k.change_id, '') AS msg_key, v.db_name, v.table_name, false AS is_ddl,
+         CAST(NULL AS VARCHAR) AS ddl_sql, k.change_id, k.op, CAST(coalesce(k.n_cells, 0) AS INTEGER) AS n_cells
+  FROM valid_rows v LEFT JOIN row_keys k
+    ON k."partition" = v."partition" AND k."offset" = v."offset" AND k.row_pos = v.i
+  UNION ALL
+  SELECT "partition", "offset", 0, 'dwb_ddl_topic', '', db_name, table_name, true,
+         json_extract_string(s, '$.schema.ddlSql'), NULL, NULL, 0
+  FROM g3 WHERE record_reason IS NULL AND ddl
+),
+rejects AS (
+  SELECT r."partition", r."offset", CAST(NULL AS INTEGER) AS row_pos, 'invalid_json' AS reason, r.s AS raw_value
+  FROM rec r ANTI JOIN good g ON r."partition" = g."partition" AND r."offset" = g."offset"
+  UNION ALL
+  SELECT "partition", "offset", NULL, record_reason, s FROM g3 WHERE record_reason IS NOT NULL
+  UNION ALL
+  SELECT "partition", "offset", CAST(i AS INTEGER), row_reason, s FROM rows_checked WHERE row_reason IS NOT NULL
+)
+"""
+
+# Reference SQL (DuckDB): the rows the split job publishes.
+SPLIT_ROWS_SQL = NORMALIZED_CTE + """
+SELECT "partition", "offset", row_pos, topic, msg_key, db_name, table_name, is_ddl, ddl_sql, change_id, op, n_cells
+FROM out_rows
+"""
+
+# Reference SQL (DuckDB): the quarantine of the split job.
+QUARANTINE_SQL = NORMALIZED_CTE + """
+SELECT "partition", "offset", row_pos, reason, raw_value FROM rejects
+"""
+
+# Reference SQL (DuckDB): records and distinct keys per target topic.
+ROUTED_TOPIC_VOLUME_SQL = NORMALIZED_CTE + """
+SELECT topic, count(*) AS records, count(DISTINCT CASE WHEN msg_key <> '' THEN msg_key END) AS distinct_keys,
+       count(*) FILTER (WHERE is_ddl) AS ddl
+FROM out_rows GROUP BY topic
+"""
+
+# Reference SQL (DuckDB): every cell of every published row change.
+CHANGE_CELLS_SQL = NORMALIZED_CTE + """
+SELECT "partition", "offset", row_pos, column_name, now_value, before_value, type, updated FROM cell_rows
+"""
+
+# Reference SQL (DuckDB): schema-change statements.
+DDL_EVENTS_SQL = NORMALIZED_CTE + """
+SELECT "partition", "offset", "timestamp" AS broker_time, db_name, table_name,
+       json_extract_string(s, '$.schema.ddlSql') AS ddl_sql
+FROM g3 WHERE record_reason IS NULL AND ddl
+"""
+
+# Reference SQL (DuckDB): legacy parity mode, payload position 0 only.
+FIRST_ROW_ONLY_SQL = NORMALIZED_CTE + """
+SELECT "partition", "offset", topic, msg_key, db_name, table_name, is_ddl, change_id, op
+FROM out_rows WHERE row_pos = 0
+"""
+
+# Reference SQL (DuckDB): split-job routing with the allow-list from route_allow.
+ROUTE_BY_CONFIG_SQL = NORMALIZED_CTE + """
+SELECT "partition", "offset", row_pos,
+       CASE WHEN is_ddl THEN 'dwb_ddl_topic'
+            WHEN table_name IN (SELECT table_name FROM route_allow WHERE enabled)
+              THEN 'dwb_' || coalesce(db_name, 'null') || '_' || table_name
+            ELSE 'dwb_default_topic' END AS topic
+FROM out_rows
+"""
+
+# Reference SQL (DuckDB): update cells per column, and how many actually changed.
+COLUMN_CHANGE_COUNTS_SQL = NORMALIZED_CTE + """
+SELECT o.db_name, o.table_name, c.column_name, count(*) AS updates,
+       count(*) FILTER (WHERE c.before_value IS DISTINCT FROM c.now_value) AS changed
+FROM cell_rows c JOIN out_rows o ON c."partition" = o."partition" AND c."offset" = o."offset" AND c.row_pos = o.row_pos
+WHERE o.op = 'u'
+GROUP BY o.db_name, o.table_name, c.column_name
+"""
