@@ -479,3 +479,90 @@ FROM cell_rows c JOIN out_rows o ON c."partition" = o."partition" AND c."offset"
 WHERE o.op = 'u'
 GROUP BY o.db_name, o.table_name, c.column_name
 """
+
+# Reference SQL (DuckDB): the twenty source rows with most changes.
+HOT_ROW_KEYS_SQL = NORMALIZED_CTE + """
+, hr AS (SELECT db_name, table_name, change_id FROM out_rows WHERE NOT is_ddl),
+ht AS (SELECT count(*) AS n FROM hr),
+hc AS (SELECT db_name, table_name, change_id, count(*) AS changes FROM hr WHERE change_id IS NOT NULL
+       GROUP BY db_name, table_name, change_id),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY changes DESC, db_name NULLS FIRST, table_name NULLS FIRST,
+                                 change_id NULLS FIRST) AS INTEGER) AS rank, db_name, table_name, change_id, changes,
+         changes / n AS share
+  FROM hc, ht
+)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+# Reference SQL (DuckDB): status moves per table, exact text.
+STATUS_TRANSITIONS_SQL = NORMALIZED_CTE + """
+SELECT o.db_name, o.table_name, c.before_value AS from_status, c.now_value AS to_status, count(*) AS transitions
+FROM cell_rows c JOIN out_rows o ON c."partition" = o."partition" AND c."offset" = o."offset" AND c.row_pos = o.row_pos
+WHERE o.op = 'u' AND c.column_name = 'status' AND c.before_value IS DISTINCT FROM c.now_value
+GROUP BY o.db_name, o.table_name, c.before_value, c.now_value
+"""
+
+# Reference SQL (DuckDB): valid and quarantined records per broker hour, by first reason.
+REJECT_RATE_HOURLY_SQL = NORMALIZED_CTE + """
+, rk AS (
+  SELECT "partition", "offset",
+         min(list_position(['invalid_json', 'missing_schema', 'missing_header', 'empty_payload', 'missing_fields',
+                            'missing_op', 'missing_before', 'short_tuple'], reason)) AS k
+  FROM rejects GROUP BY "partition", "offset"
+)
+SELECT date_trunc('hour', r."timestamp") AS hour,
+       coalesce(['invalid_json', 'missing_schema', 'missing_header', 'empty_payload', 'missing_fields',
+                 'missing_op', 'missing_before', 'short_tuple'][k], 'ok') AS reason,
+       count(*) AS records
+FROM rec r LEFT JOIN rk ON r."partition" = rk."partition" AND r."offset" = rk."offset"
+GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB): declared columns missing from envelopes, and undeclared ones they carry.
+SCHEMA_DRIFT_SQL = NORMALIZED_CTE + """
+, decl AS (SELECT DISTINCT table_name, column_name FROM declared_columns),
+recs AS (
+  SELECT "partition", "offset", any_value(db_name) AS db_name, any_value(table_name) AS table_name,
+         min(row_pos) AS rp
+  FROM out_rows WHERE NOT is_ddl AND table_name IN (SELECT table_name FROM decl)
+  GROUP BY "partition", "offset"
+),
+names AS (
+  SELECT c."partition", c."offset", c.column_name FROM cell_rows c
+  JOIN recs r ON c."partition" = r."partition" AND c."offset" = r."offset" AND c.row_pos = r.rp
+),
+missing AS (
+  SELECT r.db_name, r.table_name, d.column_name, 'missing' AS kind FROM recs r JOIN decl d ON d.table_name = r.table_name
+  WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n."partition" = r."partition" AND n."offset" = r."offset"
+                    AND n.column_name = d.column_name)
+),
+extra AS (
+  SELECT r.db_name, r.table_name, n.column_name, 'extra' AS kind FROM recs r
+  JOIN names n ON n."partition" = r."partition" AND n."offset" = r."offset"
+  WHERE NOT EXISTS (SELECT 1 FROM decl d WHERE d.table_name = r.table_name AND d.column_name = n.column_name)
+)
+SELECT db_name, table_name, column_name, kind, count(*) AS records
+FROM (SELECT * FROM missing UNION ALL SELECT * FROM extra) GROUP BY db_name, table_name, column_name, kind
+"""
+
+# Reference SQL (DuckDB): changes that reached the broker after a newer change of the same row.
+OUT_OF_ORDER_SQL = NORMALIZED_CTE + """
+, oo AS (
+  SELECT o."partition", o."offset", o.row_pos, o.db_name, o.table_name, o.change_id,
+         TRY_CAST(c.now_value AS BIGINT) AS ums_id, rec."timestamp"
+  FROM out_rows o
+  JOIN cell_rows c ON c."partition" = o."partition" AND c."offset" = o."offset" AND c.row_pos = o.row_pos
+                  AND c.column_name = '_ums_id_'
+  JOIN rec ON rec."partition" = o."partition" AND rec."offset" = o."offset"
+  WHERE NOT o.is_ddl AND o.change_id IS NOT NULL
+),
+ow AS (
+  SELECT *, max(ums_id) OVER (PARTITION BY db_name, table_name, change_id
+                              ORDER BY "timestamp", "partition", "offset", row_pos
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+  FROM oo WHERE ums_id IS NOT NULL
+)
+SELECT "partition", "offset", row_pos, db_name, table_name, change_id, ums_id, newest_seen FROM ow
+WHERE ums_id < newest_seen
+"""
