@@ -16,6 +16,7 @@ from changeflow.functions.timefmt import parse_utc, utc_date
 from changeflow.operators import cdc, repayment, typed_tables
 from changeflow.operators.routing import table_topic
 from changeflow.plans.cdc import changes_with_cells
+from changeflow.plans.state import LOAN_CHANGES_CTE
 from changeflow.sources.config import declared_columns, declared_columns_map
 from changeflow.sources.topics import read_table
 
@@ -469,3 +470,85 @@ REPAID_PER_BORROWER_SQL = (
     " count(*) FILTER (WHERE amount > 0) AS credits, count(*) FILTER (WHERE amount < 0) AS reversals"
     " FROM (" + REPAYMENT_FACTS_SQL + ") GROUP BY user_id"
 )
+
+
+# Reference SQL (DuckDB): signed repayment facts straight from the raw feed (a CTE ending in `raw_facts`).
+RAW_FACTS_CTE = LOAN_CHANGES_CTE + r"""
+, rl AS (
+  SELECT o."partition", o."offset", o.row_pos, o.change_id AS loan_id,
+         max(CASE WHEN c.column_name = '_ums_id_' THEN c.now_value END) AS ums_id,
+         max(CASE WHEN c.column_name = '_ums_ts_' THEN c.now_value END) AS ums_ts,
+         max(CASE WHEN c.column_name = 'rowkey' THEN c.now_value END) AS row_key,
+         max(CASE WHEN c.column_name = 'status' THEN c.now_value END) AS status_now,
+         max(CASE WHEN c.column_name = 'status' THEN c.before_value END) AS status_before,
+         max(CASE WHEN c.column_name = 'amount' THEN c.now_value END) AS an,
+         max(CASE WHEN c.column_name = 'amount' THEN c.before_value END) AS ab,
+         max(CASE WHEN c.column_name = 'borrower' THEN c.now_value END) AS user_id,
+         max(CASE WHEN c.column_name = 'product_type' THEN c.now_value END) AS product_type,
+         list(c.column_name) AS names
+  FROM out_rows o JOIN cell_rows c ON c."partition" = o."partition" AND c."offset" = o."offset" AND c.row_pos = o.row_pos
+  WHERE NOT o.is_ddl AND o.topic = 'dwb_lending_mt_loan'
+  GROUP BY o."partition", o."offset", o.row_pos, o.change_id
+),
+rreq AS (SELECT list(column_name) AS cols FROM declared_columns WHERE table_name = 'mt_loan'),
+rok AS (
+  SELECT rl.*, coalesce(status_now IN ('FINISH', 'PREPAYMENT_FINISH'), false) AS sn,
+         coalesce(status_before IN ('FINISH', 'PREPAYMENT_FINISH'), false) AS sb
+  FROM rl, rreq WHERE list_has_all(rl.names, rreq.cols)
+),
+rm AS (
+  SELECT *,
+    CASE WHEN NOT sn THEN 0 WHEN an IS NULL OR trim(an) = '' THEN 0
+         WHEN regexp_full_match(trim(an), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+           THEN round(TRY_CAST(trim(an) AS DECIMAL(38, 10)), 0) END AS mn,
+    CASE WHEN NOT sb THEN 0 WHEN ab IS NULL OR trim(ab) = '' THEN 0
+         WHEN regexp_full_match(trim(ab), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+           THEN round(TRY_CAST(trim(ab) AS DECIMAL(38, 10)), 0) END AS mb
+  FROM rok WHERE sn OR sb
+),
+rgood AS (SELECT * FROM rm WHERE mn IS NOT NULL AND mb IS NOT NULL AND abs(mn) < 10000000000 AND abs(mb) < 10000000000),
+raw_facts AS (
+  SELECT ums_id,
+         arg_max({'row_key': row_key, 'loan_id': loan_id, 'amount': CAST(mn - mb AS DECIMAL(21, 0)), 'user_id': user_id,
+                  'ums_ts': ums_ts, 'product_type': product_type},
+                 {'p': "partition", 'o': "offset", 'r': row_pos}) AS f
+  FROM rgood GROUP BY ums_id
+)
+"""
+
+# Reference SQL (DuckDB): raw envelopes to repayment facts.
+RAW_FACTS_SQL = RAW_FACTS_CTE + """
+SELECT f.row_key, ums_id, f.loan_id, f.amount, f.user_id FROM raw_facts
+"""
+
+# Reference SQL (DuckDB): net repaid per change day.
+REPAID_PER_DAY_SQL = RAW_FACTS_CTE + """
+SELECT CAST(try_strptime(f.ums_ts, '%Y-%m-%d %H:%M:%S.%g') AS DATE) AS day, CAST(sum(f.amount) AS DECIMAL(31, 0)) AS net,
+       count(*) AS facts, count(DISTINCT f.loan_id) AS loans
+FROM raw_facts WHERE try_strptime(f.ums_ts, '%Y-%m-%d %H:%M:%S.%g') IS NOT NULL GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): net repaid per product type.
+REPAID_PER_PRODUCT_SQL = RAW_FACTS_CTE + """
+SELECT f.product_type AS product_type, CAST(sum(f.amount) AS DECIMAL(31, 0)) AS net, count(*) AS facts,
+       count(DISTINCT f.user_id) AS borrowers
+FROM raw_facts GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): per lending loan, facts against its settled amount.
+RECONCILIATION_SQL = RAW_FACTS_CTE + r"""
+, sums AS (SELECT f.loan_id AS loan_id, sum(f.amount) AS s FROM raw_facts GROUP BY 1),
+exp AS (
+  SELECT loan_id, has_delete,
+    CASE WHEN coalesce(l.status IN ('FINISH', 'PREPAYMENT_FINISH'), false) THEN
+      CASE WHEN l.amount IS NULL OR trim(l.amount) = '' THEN CAST(0 AS DECIMAL(38, 0))
+           WHEN regexp_full_match(trim(l.amount), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+             AND abs(round(TRY_CAST(trim(l.amount) AS DECIMAL(38, 10)), 0)) < 10000000000
+             THEN round(TRY_CAST(trim(l.amount) AS DECIMAL(38, 10)), 0) END
+    ELSE CAST(0 AS DECIMAL(38, 0)) END AS expected
+  FROM last_loan WHERE db_name = 'lending'
+)
+SELECT e.loan_id, CAST(coalesce(s.s, 0) AS DECIMAL(31, 0)) AS facts_sum, CAST(e.expected AS DECIMAL(21, 0)) AS expected,
+       e.has_delete, coalesce(CAST(coalesce(s.s, 0) AS DECIMAL(31, 0)) = e.expected, false) AS balanced
+FROM exp e LEFT JOIN sums s ON s.loan_id = e.loan_id
+"""
