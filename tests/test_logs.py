@@ -52,3 +52,39 @@ def test_parse_line(spark):
     assert rows[1]["parsed"] and rows[1]["request_time"] is None
     assert not rows[2]["parsed"] and rows[2]["client_ip"] is None
     assert not rows[3]["parsed"]
+
+
+def test_parse_line_matches_python_regex(spark):
+    import re
+    from datetime import datetime
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pattern = re.compile(al.LOG_LINE.replace(r"\z", r"\Z"))
+    token = st.text(alphabet="abcXYZ019./?=-_%", min_size=1, max_size=12)
+    lines = st.builds(
+        lambda ip, path, status, size, agent, rt, junk: (
+            f'{ip} - - [0{status % 9 + 1}/Mar/2026:1{status % 10}:0{size % 10}:33 +0800] "GET {path} HTTP/1.1" '
+            f'{status} {size} "-" "{agent}" "{rt}"{junk}'
+        ),
+        token, token, st.integers(100, 599), st.integers(0, 99999), st.text(alphabet="ab c/()", max_size=10),
+        st.sampled_from(["0.123", "-", "10.5", "x1"]), st.sampled_from(["", "", " tail"]),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(lines, min_size=20, max_size=60))
+    def check(batch):
+        df = spark.createDataFrame([(m,) for m in batch], "m string")
+        got = [r["p"] for r in df.select(al.parse_line(F.col("m")).alias("p")).collect()]
+        for m, p in zip(batch, got):
+            g = pattern.match(m)
+            assert p["parsed"] == bool(g), m
+            if g:
+                assert p["client_ip"] == g.group(1) and p["path"] == g.group(6)
+                assert p["status"] == int(g.group(8)) and p["bytes"] == int(g.group(9))
+                assert p["request_time"] == (None if g.group(12) == "-" else float(g.group(12)))
+                when = datetime.strptime(g.group(4), "%d/%b/%Y:%H:%M:%S %z")
+                assert p["log_time"] == when.replace(tzinfo=None) - when.utcoffset()
+
+    check()
