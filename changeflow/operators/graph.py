@@ -1,13 +1,13 @@
-"""Connected components over an edge table, as iterated DataFrame joins.
+"""Connected components of an edge table, by alternating star rounds.
 
-Each vertex carries a label (possibly NULL); every round, each vertex takes
-the smallest label among itself and its neighbours. Rounds repeat until no
-label changes (at most the graph's diameter). Each round's label table is
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor recomputes one round, not all of them.
+Edges point from the larger to the smaller vertex. A round first moves every
+vertex's larger neighbours to its smallest neighbour, then its smaller ones, until
+each component is a star around its smallest vertex. The number of rounds grows
+with the logarithm of the component size, not with the length of its chains.
 
-Spreading labels is an aggregation (``min`` per vertex) that Spark combines
-map-side, so a vertex with a huge number of edges is not gathered in one task.
+Each round only takes minimums, which Spark combines before the shuffle, and joins
+edges to one row per vertex, so a vertex with very many edges can be split over
+tasks. Edges of each round are written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,54 +15,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.session import checkpoint_root
+from changeflow.session import run_folder
 
 
-def connected_components(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest seed label reachable from every vertex.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(vertex, component)`` for every vertex of the edges; the component is its smallest vertex.
 
-    ``edges`` has string columns ``a`` and ``b`` (undirected); ``seeds`` has
-    ``vertex`` and ``label`` (NULL for vertices that only pass labels on).
-    Returns ``(vertex, label)`` for every vertex of ``seeds``.
+    The first two columns of ``edges`` are the ends of undirected edges, of one
+    orderable type. Edges with a null end are left out; a vertex linked to itself
+    is kept as a component of its own unless other edges link it.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = seeds.select("vertex", "label").checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("vertex", "b"), "b").select(F.col("a").alias("vertex"), "label")
-        new = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(
-            ~F.col("label").eqNullSafe(F.col("old"))
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
+    spark = edges.sparkSession
+    folder = run_folder(spark, "components")
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    given = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+
+    def store(table: DataFrame, number: int) -> tuple[DataFrame, tuple]:
+        path = f"{folder}/{number}"
+        table.distinct().write.parquet(path)
+        stored = spark.read.parquet(path)
+        state = stored.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        return stored, tuple(state)
+
+    loops = given.where("hi = lo").select(F.col("hi").alias("vertex")).distinct()
+    stars, state = store(given.where("hi > lo"), 0)
+    number = 0
+    while True:
+        number += 1
+        new, new_state = store(_small_star(_large_star(stars)), number)
+        stars, unchanged, state = new, new_state == state, new_state
+        if unchanged:
             break
-    return labels
+    members = stars.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
+    centres = stars.select(F.col("lo").alias("vertex")).unionByName(
+        loops.join(stars.select(F.col("hi").alias("vertex")), "vertex", "left_anti")
+    )
+    return members.unionByName(centres.distinct().withColumn("component", F.col("vertex")))
 
 
-def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
-    """Smallest ``left`` id connected to each ``left`` vertex through shared ``right`` vertices.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every vertex's larger neighbours to the smallest of the vertex and its neighbours."""
+    smaller = edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("least"))
+    linked = edges.join(smaller, "lo", "left")
+    return linked.select("hi", F.coalesce("least", "lo").alias("lo"))
 
-    ``links`` holds non-NULL ``left`` and ``right`` columns. Each round moves
-    labels two hops (left -> right -> left) and checkpoints the left labels,
-    so the number of rounds is half the left-to-left diameter. Returns
-    ``(left, label)``.
-    """
-    checkpoint_root(links.sparkSession)
-    pairs = links.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = pairs.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = pairs.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        offered = pairs.join(right_labels, "r").select("l", "label", F.lit(None).cast("string").alias("old"))
-        own = labels.select("l", "label", F.col("label").alias("old"))
-        new = (
-            own.unionByName(offered)
-            .groupBy("l")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-            .checkpoint()
-        )
-        labels = new.select("l", "label")
-        if new.where(F.col("label") < F.col("old")).limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("l", left)
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
+    moved = edges.join(least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return moved.unionByName(least.select("hi", F.col("least").alias("lo")))

@@ -1,13 +1,12 @@
 """Session-level helpers: the shared working folder and small guards.
 
 Jobs that cut lineage, keep streaming checkpoints or land intermediate tables
-need a folder every executor can reach. On a cluster that folder is named by
-``spark.checkpoint.dir``; this module reads it from the session and only
-creates a private folder when the setting is absent (local runs and tests).
+need a folder every executor can reach, named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -16,19 +15,18 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables, from ``spark.checkpoint.dir``.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory) when
-    the session names one. Only when neither is set, a private folder is
-    created and registered as the checkpoint directory of the context.
+    A session that runs in this process alone may leave the setting out; it gets a
+    private folder. On a cluster a missing setting is an error, since executors could
+    not see each other's files in any folder chosen here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="changeflow-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

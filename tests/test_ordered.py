@@ -101,6 +101,16 @@ def test_connected_components_matches_union_find(spark):
         groups.setdefault(find(v), []).append(v)
     want = {v: min(g) for g in groups.values() for v in g}
     e = spark.createDataFrame(edges, "a string, b string")
-    seeds = spark.createDataFrame([(v, v) for v in vertices], "vertex string, label string")
-    got = {r["vertex"]: r["label"] for r in connected_components(e, seeds).collect()}
+    got = {r["vertex"]: r["component"] for r in connected_components(e).collect()}
     assert got == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    from changeflow.operators.graph import connected_components
+
+    numbers = list(range(5000))
+    random.Random(5).shuffle(numbers)
+    chain = spark.createDataFrame(list(zip(numbers, numbers[1:])), "a int, b int")
+    got = connected_components(chain)
+    assert got.count() == 5000
+    assert [r["component"] for r in got.select("component").distinct().collect()] == [0]
