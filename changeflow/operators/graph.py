@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     folder = run_folder(spark, "components")
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
-    given = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+    ends = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+    ends.distinct().write.parquet(f"{folder}/given")
+    given = spark.read.parquet(f"{folder}/given")
 
     def store(table: DataFrame, number: int) -> tuple[DataFrame, tuple]:
         path = f"{folder}/{number}"
