@@ -1,7 +1,11 @@
 """Turn a table of documents into token ids: filter, deduplicate, decontaminate, redact, encode.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, with the
-columns of ``docs``; the last one adds their token ids.
+columns of ``docs``; the last one returns their token ids.
+
+Decisions are joined to the documents by a merge join at any size. Lists of ids grow with
+the corpus, so a broadcast would only work on small ones, and the costs measured there
+would not carry over.
 """
 
 from __future__ import annotations
@@ -14,19 +18,16 @@ from changeflow.llm.queries import vocabulary
 from changeflow.session import run_folder
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    """The table written to the shared folder, so that Spark knows its size when it plans a join."""
-    spark = table.sparkSession
-    path = run_folder(spark, name)
-    table.write.parquet(path)
-    return spark.read.parquet(path)
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``dropped``."""
+    return docs.join(dropped.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop rejected documents, and boilerplate lines from the others."""
     verdicts = line_quality.judge_texts(docs).where(~F.col("kept") | (F.size("removed_lines") > 0))
-    changes = _stored(verdicts.select("doc_id", "kept", "removed_lines").dropDuplicates(["doc_id"]), "quality")
-    judged = docs.join(changes, "doc_id", "left").where(F.coalesce("kept", F.lit(True)))
+    changes = verdicts.select("doc_id", "kept", "removed_lines").dropDuplicates(["doc_id"])
+    judged = docs.join(changes.hint("merge"), "doc_id", "left").where(F.coalesce("kept", F.lit(True)))
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(
         line_quality.without_lines(F.col("text"), F.col("removed_lines"))
     )
@@ -36,15 +37,14 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group."""
     groups = simhash.near_duplicates(docs)
-    copies = _stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = decontamination.find_benchmark_passages(docs, benchmark)
-    return docs.join(_stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, leaks)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,5 +70,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = _stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = run_folder(spark, name.replace(" ", "-"))
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
