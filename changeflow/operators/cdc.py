@@ -158,8 +158,8 @@ def _cells(fields: Column, names: Column, rnames: Column, tup: Column, op_code:
         & (x["j"] == F.size(names) - F.array_position(rnames, x["f"]["name"])),
     )
     all_distinct = F.size(F.array_distinct(names)) == F.size(names)
-    no_nulls = ~F.array_contains(names, F.lit(None).cast("string"))
-    last_of_name = F.when(all_distinct & F.coalesce(no_nulls, F.lit(True)), indexed).otherwise(later_wins)
+    no_nulls = ~F.exists(names, lambda n: n.isNull())
+    last_of_name = F.when(all_distinct & no_nulls, indexed).otherwise(later_wins)
 
     def cell(x: Column) -> Column:
         name = x["f"]["name"]

@@ -66,6 +66,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; an error if the file system refuses."""
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target)]
+    fs = paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(*paths):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty when absent)."""
     jvm = spark.sparkContext._jvm

@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.session import list_children, path_exists, read_text_file, touch
+from changeflow.session import list_children, path_exists, read_text_file, rename, touch
 
 BATCH_COLUMN = "batch_id"
-COMMITS = "_commits"
+
+
+def batch_folder(out_dir: str, batch_id: int) -> str:
+    """Where a micro-batch's rows lie once they are committed."""
+    return f"{out_dir}/{BATCH_COLUMN}={batch_id}"
 
 
 def batch_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     """Whether ``batch_id`` was already written to ``out_dir``."""
-    return path_exists(spark, f"{out_dir}/{COMMITS}/{batch_id}")
+    return path_exists(spark, batch_folder(out_dir, batch_id))
 
 
 def write_batch_once(
@@ -27,24 +31,25 @@ def write_batch_once(
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
 ) -> bool:
-    """Append one micro-batch to a Parquet table unless it was committed before.
+    """Add one micro-batch to a Parquet table unless it was committed before.
 
-    Rows get a ``batch_id`` column. The commit marker is written only after
-    Spark's write job committed, so a batch replayed after a failure is either
-    skipped (marker present) or written for the first time. Returns whether
-    data was written.
+    Rows are written to a folder that readers do not see, as its name begins
+    with an underscore. Renaming it to the batch's own folder commits the batch,
+    so a stop at any point leaves either all rows or none, and a replay never
+    repeats them. Readers get the batch's number as the column ``batch_id``.
+    Returns whether data was written.
     """
     spark = df.sparkSession
     if batch_committed(spark, out_dir, batch_id):
         return False
-    out = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("append")
+        df = df.sortWithinPartitions(*sort_within)
+    attempt = f"{out_dir}/_attempt-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(out_dir)
-    touch(spark, f"{out_dir}/{COMMITS}/{batch_id}", str(batch_id))
+    writer.parquet(attempt)
+    rename(spark, attempt, batch_folder(out_dir, batch_id))
     return True
 
 
@@ -116,7 +121,7 @@ def _latest_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] | Non
 
 
 def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key of an upsert log written with ``partition_by=["batch_id"]``.
+    """Latest row per key of an upsert log written by :func:`write_batch_once`.
 
     Reads the newest compacted snapshot (if any) plus only the batches written
     after it; the batch folders before it are pruned by partition.
@@ -137,7 +142,8 @@ def compact_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str]) -
     its own and becomes visible only when its marker is written, so readers
     never see a half-written snapshot. Returns the batch it covers.
     """
-    done = [int(n) for n in list_children(spark, f"{log_dir}/{COMMITS}") if n.isdigit()]
+    prefix = f"{BATCH_COLUMN}="
+    done = [int(n.removeprefix(prefix)) for n in list_children(spark, log_dir) if n.startswith(prefix)]
     if not done:
         return None
     upto = max(done)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from changeflow.plans import logs, state
 from changeflow.streaming import jobs
 from changeflow.streaming.sinks import latest_rows
 from changeflow.sources.topics import read_table, stream_landed_topic
+from tests.conftest import topic_frame, topic_rows
 
 
 def _split_into_files(spark, src_dir, table, dest, parts=3):
@@ -125,51 +128,81 @@ def test_split_job_across_restarts_equals_batch(spark, sf001, scratch):
     assert sorted(map(repr, rejected.collect())) == sorted(map(repr, cdc.cdc_reject_quarantine(spark, sf001).collect()))
 
 
-def test_compacted_upsert_log_reads_the_same(spark, sf001, scratch):
-    from changeflow.streaming.sinks import compact_upsert_log, read_upsert_log
+def test_compacted_upsert_log_reads_the_same(spark, scratch):
+    from changeflow.streaming.sinks import compact_upsert_log, read_upsert_log, write_batch_once
 
-    landing = os.path.join(scratch, "landing")
-    folders = _split_into_files(spark, sf001, "cdc_feed", os.path.join(scratch, "in"))
-    os.makedirs(landing)
-    out, ck = os.path.join(scratch, "loans"), os.path.join(scratch, "ck")
-    for i, f in enumerate(folders):
-        for name in os.listdir(f):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(f, name), os.path.join(landing, f"p{i}-{name}"))
-        jobs.loan_upsert_job(stream_landed_topic(spark, landing, "*.parquet"), out, ck)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("b", 3), ("c", 1)]]
+    for i, rows in enumerate(batches):
+        write_batch_once(spark.createDataFrame(rows, "k string, v int"), scratch, i)
         if i == 1:
-            before = sorted(map(repr, read_upsert_log(spark, out, ["db_name", "loan_id"]).collect()))
-            assert compact_upsert_log(spark, out, ["db_name", "loan_id"]) is not None
-            after = sorted(map(repr, read_upsert_log(spark, out, ["db_name", "loan_id"]).collect()))
-            assert before == after
-    batch = state.loan_state(spark, sf001)
-    streamed = jobs.current_loans(spark, out)
-    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
+            assert compact_upsert_log(spark, scratch, ["k"]) == 1
+    got = read_upsert_log(spark, scratch, ["k"])
+    assert sorted(map(tuple, got.select("k", "v").collect())) == [("a", 2), ("b", 3), ("c", 1)]
+
+
+def test_a_stop_before_the_commit_leaves_nothing_behind(spark, scratch, monkeypatch):
+    from changeflow.streaming import sinks
+
+    rows = spark.createDataFrame([(1,), (2,)], "v int")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "rename", stop)
+        with pytest.raises(RuntimeError):
+            sinks.write_batch_once(rows, scratch, 0)
+    assert sinks.write_batch_once(rows, scratch, 0)
+    assert not sinks.write_batch_once(rows, scratch, 0)
+    assert spark.read.parquet(scratch).count() == 2
+
 
+def _envelope(ums_id, status, names=("_ums_id_", "_ums_ts_", "_ums_op_", "_ums_uid_", "id", "status")):
+    return {
+        "header": {"schemaName": "lending", "tableName": "mt_loan"},
+        "schema": {"ddl": False, "fields": [{"name": n, "type": "string", "updated": False} for n in names]},
+        "payload": [{"tuple": [str(ums_id), "2026-03-01 00:00:00", "i", "x", "7", status]}],
+        "beforeUpdated": [None],
+    }
 
-def test_window_job_across_restarts_equals_batch(spark, sf001, scratch):
+
+def _land(spark, folder, rows):
+    topic_frame(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_copies_in_a_later_file_are_published_once(spark, scratch):
+    folder, out, quarantine, ck = (os.path.join(scratch, n) for n in ("in", "out", "quarantine", "ck"))
+    rows = topic_rows("ums", [_envelope(1, "OPEN"), _envelope(2, "FINISH"), "no json"])
+    for landed in (rows, rows[:1] + rows[2:] + topic_rows("ums", [_envelope(3, "OPEN")], start_offset=3)):
+        _land(spark, folder, landed)
+        jobs.split_job(stream_landed_topic(spark, folder, "*.parquet"), out, quarantine, ck)
+    assert sorted(r["offset"] for r in spark.read.parquet(out).collect()) == [0, 1, 3]
+    assert [r["offset"] for r in spark.read.parquet(quarantine).collect()] == [2]
+
+
+def test_a_descriptor_without_name_does_not_stop_the_job(spark, scratch):
+    folder, out, quarantine, ck = (os.path.join(scratch, n) for n in ("in", "out", "quarantine", "ck"))
+    names = ("_ums_id_", "_ums_ts_", "_ums_op_", "_ums_uid_", "id", None)
+    _land(spark, folder, topic_rows("ums", [_envelope(1, "OPEN", names)]))
+    jobs.split_job(stream_landed_topic(spark, folder, "*.parquet"), out, quarantine, ck)
+    assert [r["n_cells"] for r in spark.read.parquet(out).collect()] == [5]
+
+
+def test_the_larger_position_wins_among_changes_with_one_id(spark, scratch):
+    folder, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    for offset, status in ((0, "OPEN"), (1, "FINISH")):
+        _land(spark, folder, topic_rows("ums", [_envelope(1, status)], start_offset=offset))
+        jobs.loan_upsert_job(stream_landed_topic(spark, folder, "*.parquet"), out, ck)
+    assert [(r["loan_id"], r["status"], r["changes"]) for r in jobs.current_loans(spark, out).collect()] == [("7", "FINISH", 1)]
+
+
+def test_window_job_counts_lines_that_arrive_in_reverse_order(spark, sf001, scratch):
     from pyspark.sql import functions as F
 
-    # Arrivals follow broker time: the first half of the month, then the rest.
-    landing = os.path.join(scratch, "landing")
+    folder, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
     df = read_table(spark, sf001, "access_log")
-    middle = df.agg(F.expr("timestamp_seconds(cast((min(unix_seconds(timestamp)) + max(unix_seconds(timestamp))) / 2 as bigint))")).first()[0]
-    folders = []
-    for i, cond in enumerate([F.col("timestamp") < F.lit(middle), F.col("timestamp") >= F.lit(middle)]):
-        path = os.path.join(scratch, "in", f"part{i}")
-        df.where(cond).coalesce(1).write.parquet(path)
-        folders.append(path)
-    os.makedirs(landing)
-    out, ck = os.path.join(scratch, "windows"), os.path.join(scratch, "ck")
-    for i, f in enumerate(folders):
-        for name in os.listdir(f):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(f, name), os.path.join(landing, f"p{i}-{name}"))
-        jobs.status_per_minute_job(stream_landed_topic(spark, landing, "*.parquet"), out, ck)
-    closed = spark.read.parquet(out).select("window_start", "status_class", "requests", "bytes")
-    still_open = jobs.open_windows(spark, ck).select(
-        F.col("window.start").alias("window_start"), "status_class", F.col("count").alias("requests"),
-        F.col("sum").alias("bytes"),
-    )
-    both = closed.unionByName(still_open)
-    assert _same_rows(both, logs.log_status_per_minute_batch(spark, sf001))
+    middle = df.agg(F.timestamp_seconds(F.avg(F.unix_seconds("timestamp")))).first()[0]
+    for half in (F.col("timestamp") >= F.lit(middle), F.col("timestamp") < F.lit(middle)):
+        df.where(half).coalesce(1).write.mode("append").parquet(folder)
+        jobs.status_per_minute_job(stream_landed_topic(spark, folder, "*.parquet"), out, ck)
+    assert _same_rows(jobs.status_per_minute(spark, out), logs.log_status_per_minute_batch(spark, sf001))
