@@ -183,6 +183,35 @@ def _cells(fields: Column, names: Column, rnames: Column, tup: Column, op_code:
     return F.transform(last_of_name, cell)
 
 
+# Where an envelope's values keep their JSON type.
+TYPED_VALUES = (
+    "struct<schema: struct<fields: array<struct<name: string>>>, "
+    "payload: array<struct<tuple: array<variant>>>, beforeUpdated: array<map<string, variant>>>"
+)
+
+
+def with_number_names(changes: DataFrame) -> DataFrame:
+    """Add ``now_numbers`` and ``before_numbers``: columns whose values are unquoted JSON numbers.
+
+    Cells hold all values as text; comparing them by value is only right for numbers.
+    ``changes`` are row changes with their source record's ``value``.
+    """
+    typed = F.try_parse_json(json_text(F.col("value"))).try_cast(TYPED_VALUES)
+    rows = fenced(changes, [typed.alias("__typed")])
+    before = F.get(F.col("__typed.beforeUpdated"), F.col("row_pos"))
+    values = F.get(F.col("__typed.payload"), F.col("row_pos"))["tuple"]
+
+    def is_number(v: Column) -> Column:
+        return F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+
+    named = F.transform("__typed.schema.fields", lambda f, i: F.when(is_number(F.get(values, i)), f["name"]))
+    now = F.array_compact(named)
+    changed = F.map_keys(F.map_filter(before, lambda _, v: is_number(v)))
+    kept = F.filter(now, lambda n: ~F.map_contains_key(before, n))
+    old = F.when((F.col("op") == "u") & before.isNotNull(), F.concat(changed, kept)).otherwise(now)
+    return rows.withColumn("now_numbers", now).withColumn("before_numbers", old).drop("__typed")
+
+
 def _cell_value(cells: Column, name: str, part: str = "now_value") -> Column:
     return F.get(F.filter(cells, lambda c: c["column_name"] == F.lit(name)), 0)[part]
 

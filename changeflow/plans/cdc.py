@@ -296,33 +296,38 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _same_value(a, b):
-    """Equal as exact text, or equal as decimal numbers (NULL equals NULL)."""
-    da = a.try_cast("decimal(38,10)")
-    db = b.try_cast("decimal(38,10)")
-    return a.eqNullSafe(b) | (da.isNotNull() & db.isNotNull() & (da == db))
+# Columns that describe the change, not the source row: new in every change, without an old value.
+CHANGE_COLUMNS = ["_ums_id_", "_ums_ts_", "_ums_op_", "_ums_uid_"]
 
 
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates whose old values disagree with the previous change's new values."""
-    rows = _ums_changes(spark, data_dir).select(
-        "partition", "offset", "row_pos", "db_name", "table_name", "change_id", "ums_id", "op", "cells"
+    """Updates whose old values disagree with the previous change's new values.
+
+    Values compare as exact text. An unquoted JSON number has no fixed spelling, so it
+    equals any number of the same value.
+    """
+    rows = cdc.with_number_names(_ums_changes(spark, data_dir)).select(
+        "partition", "offset", "row_pos", "db_name", "table_name", "change_id", "ums_id", "op", "cells",
+        "now_numbers", "before_numbers",
     )
     keys = ["db_name", "table_name", "change_id"]
     once = rows.dropDuplicates(keys + ["ums_id"])
     block = F.floor(F.col("ums_id") / F.lit(UMS_ID_BLOCK))
-    with_prev = neighbour(once, keys, ["ums_id"], block, ["cells"], "prev")
+    with_prev = neighbour(once, keys, ["ums_id"], block, ["cells", "now_numbers"], "prev")
     upd = with_prev.where((F.col("op") == "u") & F.col("prev").isNotNull())
-    later = upd.select(*keys, "ums_id", F.col("prev.cells").alias("prev_cells"), F.inline("cells"))
-    earlier = F.filter("prev_cells", lambda c: c["column_name"] == F.col("column_name"))
+    later = upd.select(*keys, "ums_id", "before_numbers", "prev", F.inline("cells")).where(
+        ~F.col("column_name").isin(CHANGE_COLUMNS)
+    )
+    earlier = F.filter("prev.cells", lambda c: c["column_name"] == F.col("column_name"))
     matched = later.withColumn("__prev", F.get(earlier, 0)).where(F.col("__prev").isNotNull())
-    broken = matched.where(~_same_value(F.col("before_value"), F.col("__prev.now_value")))
-    return broken.select(
-        *keys,
-        "ums_id",
-        "column_name",
-        F.col("__prev.now_value").alias("expected"),
-        F.col("before_value").alias("found"),
+    expected, found = F.col("__prev.now_value"), F.col("before_value")
+    by_value = F.array_contains("before_numbers", F.col("column_name")) | F.array_contains(
+        "prev.now_numbers", F.col("column_name")
+    )
+    equal_numbers = by_value & (expected.try_cast("decimal(38,10)") == found.try_cast("decimal(38,10)"))
+    same = expected.eqNullSafe(found) | F.coalesce(equal_numbers, F.lit(False))
+    return matched.where(~same).select(
+        *keys, "ums_id", "column_name", expected.alias("expected"), found.alias("found")
     )
 
 

@@ -175,14 +175,10 @@ def test_loan_status_history(spark, feeds, folder):
 
 
 def _same_value(a, b):
-    if a is None or b is None:
-        return a is None and b is None
-    if str(a) == str(b):
-        return True
-    try:
-        return Decimal(str(a)) == Decimal(str(b))
-    except ArithmeticError:
-        return False
+    """Exact text, but by value where either one is an unquoted number."""
+    if isinstance(a, (int, Decimal)) or isinstance(b, (int, Decimal)):
+        return _eq(a, b)
+    return a == b
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -200,7 +196,7 @@ def test_before_image_breaks(spark, feeds, folder):
             if cur["op"] != "u":
                 continue
             for name, (_, before, _, _) in cur["cells"].items():
-                if name in prev["cells"] and not _same_value(before, prev["cells"][name][0]):
+                if not name.startswith("_ums_") and name in prev["cells"] and not _same_value(before, prev["cells"][name][0]):
                     want.add((*k, _ums(cur), name))
     got = {(r["db_name"], r["table_name"], r["change_id"], r["ums_id"], r["column_name"])
            for r in cdc_plans.before_image_breaks(spark, data_dir).collect()}
