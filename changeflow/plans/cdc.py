@@ -15,7 +15,7 @@ from changeflow.operators import cdc
 from changeflow.operators.ordered import neighbour, running_max_before
 from changeflow.operators.routing import route_by_config as route_with_table
 from changeflow.operators.routing import route_topic
-from changeflow.sources.topics import distinct_records, read_table
+from changeflow.sources.topics import read_table
 
 CDC_TOPIC_TABLE = "cdc_feed"
 
@@ -39,14 +39,19 @@ SPLIT_COLUMNS = [
 ]
 
 
-def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records of the landed raw change topic."""
-    return distinct_records(read_table(spark, data_dir, CDC_TOPIC_TABLE))
+IS_VALID = "reason is null"
 
 
-def normalized(spark: SparkSession, data_dir: str, first_row_only: bool = False) -> DataFrame:
-    """Every normalized row, valid or rejected, with its source position."""
-    return cdc.normalize(raw_records(spark, data_dir), first_row_only=first_row_only)
+def normalized(
+    spark: SparkSession, data_dir: str, keep: str = "true", first_row_only: bool = False
+) -> DataFrame:
+    """Every normalized row, valid or rejected, with its source position; only those that match the SQL condition ``keep``.
+
+    Records are parsed and filtered where they are read. Landed copies are removed
+    afterwards, so that only the rows and columns a query needs are shuffled.
+    """
+    rows = cdc.normalize(read_table(spark, data_dir, CDC_TOPIC_TABLE), first_row_only=first_row_only)
+    return rows.where(keep).dropDuplicates(["topic", "partition", "offset", "row_pos"])
 
 
 def routed(norm: DataFrame) -> DataFrame:
@@ -62,22 +67,23 @@ def routed(norm: DataFrame) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the split job publishes, as a batch query."""
-    return routed(normalized(spark, data_dir)).select(*SPLIT_COLUMNS)
+    return routed(normalized(spark, data_dir, IS_VALID)).select(*SPLIT_COLUMNS)
 
 
-def changes_with_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid non-DDL row changes (cells kept as an array)."""
-    return cdc.row_changes(normalized(spark, data_dir)).withColumn("row_pos", F.col("row_pos").cast("int"))
+def changes_with_cells(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Valid non-DDL row changes (cells kept as an array), of one table if it is named."""
+    of_table = f" and table_name = '{table}'" if table is not None else ""
+    return normalized(spark, data_dir, f"{IS_VALID} and not is_ddl{of_table}").withColumn("row_pos", F.col("row_pos").cast("int"))
 
 
 def cdc_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and payload rows that cannot be normalized, with the first failing reason."""
-    return cdc.rejects(normalized(spark, data_dir)).select("partition", "offset", "row_pos", "reason", "raw_value")
+    return cdc.rejects(normalized(spark, data_dir, "reason is not null")).select("partition", "offset", "row_pos", "reason", "raw_value")
 
 
 def cdc_first_row_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy parity mode: only payload position 0 of each envelope is published."""
-    rows = routed(normalized(spark, data_dir, first_row_only=True)).where(F.col("row_pos") == 0)
+    rows = routed(normalized(spark, data_dir, IS_VALID, first_row_only=True)).where(F.col("row_pos") == 0)
     return rows.select(
         "partition", "offset", "topic", "msg_key", "db_name", "table_name", "is_ddl", "change_id", "op"
     )
@@ -91,8 +97,7 @@ def change_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ddl_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema-change statements captured from the source databases."""
-    norm = normalized(spark, data_dir)
-    return norm.where(F.col("reason").isNull() & F.col("is_ddl")).select(
+    return normalized(spark, data_dir, f"{IS_VALID} and is_ddl").select(
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
@@ -104,7 +109,7 @@ def ddl_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split-job routing with the allow-list taken from the ``route_allow`` table."""
-    valid = cdc.valid_changes(normalized(spark, data_dir)).drop("topic")
+    valid = normalized(spark, data_dir, IS_VALID).drop("topic")
     allow = read_table(spark, data_dir, "route_allow")
     return route_with_table(valid, allow).select(
         "partition", "offset", F.col("row_pos").cast("int").alias("row_pos"), "topic"
@@ -123,7 +128,7 @@ def routed_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_change_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON value published for each normalized change or DDL event."""
-    rows = routed(normalized(spark, data_dir))
+    rows = routed(normalized(spark, data_dir, IS_VALID))
     return rows.select("partition", "offset", "row_pos", "topic", "msg_key", cdc.change_json(rows).alias("value"))
 
 

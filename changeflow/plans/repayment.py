@@ -167,7 +167,7 @@ def loan_changes_from(rows: DataFrame, required, db_name: str = "lending") -> Da
 def raw_loan_changes(spark: SparkSession, data_dir: str, db_name: str = "lending") -> DataFrame:
     """Loan changes of one database straight from the raw feed, as loan-change columns."""
     required = declared_columns(spark, data_dir, "mt_loan")
-    return loan_changes_from(changes_with_cells(spark, data_dir), required, db_name)
+    return loan_changes_from(changes_with_cells(spark, data_dir, "mt_loan"), required, db_name)
 
 
 def raw_facts(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:

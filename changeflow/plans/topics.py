@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators.ordered import running_max_before
-from changeflow.session import bounded_broadcast
 from changeflow.sources.topics import current_commits, distinct_records, read_from_commits, read_table
 
 TOPIC_TABLES = ("cdc_feed", "routed_changes", "access_log")
 OFFSET_BLOCK = 1_000_000
-MAX_COMMIT_ROWS = 1_000_000
 
 
 def all_topics(spark: SparkSession, data_dir: str, tables=TOPIC_TABLES) -> DataFrame:
@@ -26,14 +24,15 @@ def all_topics(spark: SparkSession, data_dir: str, tables=TOPIC_TABLES) -> DataF
 
 def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, offset range, missing positions, time range and NULL values."""
-    recs = distinct_records(all_topics(spark, data_dir))
+    position = ["topic", "partition", "offset", "timestamp"]
+    recs = distinct_records(all_topics(spark, data_dir).select(*position, F.col("value").isNull().alias("no_value")))
     out = recs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
-        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_values"),
+        F.count_if("no_value").alias("null_values"),
     )
     gaps = F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")
     return out.select("topic", "partition", "records", "min_offset", "max_offset", gaps.alias("gaps"),
@@ -43,7 +42,7 @@ def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic positions landed more than once, and whether the copies differ."""
     recs = all_topics(spark, data_dir)
-    content = F.struct("key", "value", "timestamp")
+    content = F.struct(F.sha2("key", 256), F.sha2("value", 256), "timestamp")
     grouped = recs.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.min(content).alias("lo"), F.max(content).alias("hi")
     )
@@ -58,9 +57,9 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     Values are grouped by their SHA-256 digest, so the shuffle carries 32-byte
     keys instead of whole messages.
     """
-    recs = distinct_records(all_topics(spark, data_dir)).where(F.col("value").isNotNull())
+    recs = all_topics(spark, data_dir).where(F.col("value").isNotNull())
     hashed = recs.select("topic", "partition", "offset", F.sha2(F.col("value"), 256).alias("value_hash"))
-    grouped = hashed.groupBy("topic", "value_hash").agg(
+    grouped = distinct_records(hashed).groupBy("topic", "value_hash").agg(
         F.count(F.lit(1)).alias("sends"), F.min(F.struct("partition", "offset")).alias("first")
     )
     return grouped.where(F.col("sends") >= 2).select(
@@ -100,15 +99,21 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = commits_raw.groupBy("group_id", "topic", "partition").agg(
         latest.alias("c"), F.max("committed_at").alias("last_commit_at")
     ).select("group_id", "topic", "partition", F.col("c.committed_offset").alias("committed"), "last_commit_at")
-    recs = distinct_records(all_topics(spark, data_dir)).select("topic", "partition", "offset")
-    ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    small = bounded_broadcast(commits, MAX_COMMIT_ROWS)
-    pending = (
-        recs.join(small.select("group_id", "topic", "partition", "committed"), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("pending"))
+    place = ["topic", "partition"]
+    recs = distinct_records(all_topics(spark, data_dir).select(*place, "offset")).withColumn(
+        "block", F.floor(F.col("offset") / OFFSET_BLOCK)
     )
+    blocks = recs.groupBy(*place, "block").agg(F.count("*").alias("records"), F.max("offset").alias("last"))
+    ends = blocks.groupBy(*place).agg((F.max("last") + 1).alias("end_offset"))
+    # Whole blocks after the commit are summed; records are only read in the commit's own block.
+    commit_block = F.floor(F.col("committed") / OFFSET_BLOCK)
+    marks = commits.select("group_id", *place, "committed", commit_block.alias("block"))
+    after = marks.withColumnRenamed("block", "from_block").join(blocks, place).where("block > from_block")
+    inside = marks.join(recs, [*place, "block"]).where("offset >= committed")
+    counts = after.select("group_id", *place, "records").unionByName(
+        inside.select("group_id", *place, F.lit(1).cast("bigint").alias("records"))
+    )
+    pending = counts.groupBy("group_id", *place).agg(F.sum("records").alias("pending"))
     out = commits.join(ends, ["topic", "partition"], "left").join(
         pending, ["group_id", "topic", "partition"], "left"
     )
