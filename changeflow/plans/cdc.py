@@ -15,6 +15,7 @@ from changeflow.operators import cdc
 from changeflow.operators.ordered import neighbour, running_max_before
 from changeflow.operators.routing import route_by_config as route_with_table
 from changeflow.operators.routing import route_topic
+from changeflow.session import run_folder
 from changeflow.sources.topics import read_table
 
 CDC_TOPIC_TABLE = "cdc_feed"
@@ -76,9 +77,15 @@ def changes_with_cells(spark: SparkSession, data_dir: str, table: str | None = N
     return normalized(spark, data_dir, f"{IS_VALID} and not is_ddl{of_table}").withColumn("row_pos", F.col("row_pos").cast("int"))
 
 
-def cdc_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and payload rows that cannot be normalized, with the first failing reason."""
-    return cdc.rejects(normalized(spark, data_dir, "reason is not null")).select("partition", "offset", "row_pos", "reason", "raw_value")
+def cdc_reject_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write records and payload rows that cannot be normalized, with the first failing reason, and return the table.
+
+    Without ``table_dir`` the table goes to a new folder under the checkpoint folder.
+    """
+    path = table_dir or run_folder(spark, "quarantine")
+    rejects = cdc.rejects(normalized(spark, data_dir, "reason is not null"))
+    rejects.select("partition", "offset", "row_pos", "reason", "raw_value").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cdc_first_row_only(spark: SparkSession, data_dir: str) -> DataFrame:

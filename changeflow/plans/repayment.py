@@ -15,7 +15,8 @@ from changeflow.functions.money import money
 from changeflow.functions.timefmt import parse_utc, utc_date
 from changeflow.operators import cdc, repayment, typed_tables
 from changeflow.operators.routing import table_topic
-from changeflow.plans.cdc import changes_with_cells
+from changeflow.plans.cdc import cdc_reject_quarantine, changes_with_cells
+from changeflow.session import run_folder
 from changeflow.plans.state import LOAN_CHANGES_CTE
 from changeflow.sources.config import declared_columns, declared_columns_map
 from changeflow.sources.topics import read_table
@@ -177,9 +178,16 @@ def raw_facts(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
     )
 
 
-def raw_to_repayment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split and repayment chained: raw loan envelopes to signed facts."""
-    return raw_facts(spark, data_dir)
+def raw_to_repayment_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split and repayment chained: write signed facts from raw loan envelopes, and return them.
+
+    Facts go to ``dwd_repayment`` in ``out_dir``, records that cannot be normalized to
+    ``quarantine`` beside it. Without ``out_dir`` a new folder under the checkpoint folder is used.
+    """
+    base = out_dir or run_folder(spark, "repayment-facts")
+    cdc_reject_quarantine(spark, data_dir, f"{base}/quarantine")
+    raw_facts(spark, data_dir).write.parquet(f"{base}/dwd_repayment")
+    return spark.read.parquet(f"{base}/dwd_repayment")
 
 
 def repaid_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
