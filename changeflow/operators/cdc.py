@@ -2,7 +2,7 @@
 
 An envelope carries one source transaction of one table:
 
-* ``header {schemaName, tableName}`` names the database and table,
+* ``header {schemaName, tableName, ts}`` names the database, table and commit time,
 * ``schema {ddl, ddlSql, fields[{name, type, updated}]}`` describes columns,
 * ``payload[{tuple[...]}]`` holds one positional tuple per changed row,
 * ``beforeUpdated[i]`` maps the changed columns of ``payload[i]`` to their
@@ -26,7 +26,7 @@ from changeflow.functions.text import fenced, json_text
 # Shape read from every envelope. Casting the parsed variant to it is
 # field-wise: a member of the wrong type becomes NULL, not an error.
 ENVELOPE_TYPE = (
-    "struct<header: struct<schemaName: string, tableName: string>, "
+    "struct<header: struct<schemaName: string, tableName: string, ts: string>, "
     "schema: struct<ddl: boolean, ddlSql: string, "
     "fields: array<struct<name: string, type: string, updated: boolean>>>, "
     "payload: array<struct<tuple: array<string>>>, "

@@ -74,6 +74,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty when absent)."""
     jvm = spark.sparkContext._jvm

@@ -206,3 +206,60 @@ def test_window_job_counts_lines_that_arrive_in_reverse_order(spark, sf001, scra
         df.where(half).coalesce(1).write.mode("append").parquet(folder)
         jobs.status_per_minute_job(stream_landed_topic(spark, folder, "*.parquet"), out, ck)
     assert _same_rows(jobs.status_per_minute(spark, out), logs.log_status_per_minute_batch(spark, sf001))
+
+
+def _facts(df):
+    return {r["ums_id"]: tuple(r) for r in df.collect()}
+
+
+def test_resumed_repayment_job_publishes_only_new_facts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from changeflow.operators.repayment import signed_amount
+    from changeflow.plans import repayment
+    from changeflow.sources.topics import current_commits
+
+    everything = _facts(repayment.repayment_facts(spark, sf001))
+    assert _facts(jobs.resume_repayment_query(spark, sf001, "earliest")) == everything
+    assert _facts(jobs.resume_repayment_query(spark, sf001, "latest")) == {}
+
+    commits = current_commits(read_table(spark, sf001, "consumer_commits"), "repayment").where(F.col("topic") == repayment.LOAN_TOPIC)
+    first = {r["partition"]: r["committed"] for r in commits.collect()}
+    changes = signed_amount(repayment.loan_change_table(spark, sf001)).collect()
+    before = {r["ums_id"] for r in changes if r["offset"] < first.get(r["partition"], 0)}
+    resumed = _facts(jobs.resume_repayment_query(spark, sf001))
+    assert resumed.keys() == everything.keys() - before
+    assert before and resumed
+
+
+def test_a_resumed_job_continues_from_its_checkpoint(spark, sf001, scratch):
+    from changeflow.plans import repayment
+    from changeflow.sources.config import declared_columns
+
+    folder, out, refused, ck = (os.path.join(scratch, n) for n in ("in", "out", "refused", "ck"))
+    df = read_table(spark, sf001, "routed_changes")
+    half = df.where("topic = 'dwb_lending_mt_loan'").selectExpr("percentile_approx(offset, 0.5)").first()[0]
+    for part in (f"offset < {half}", f"offset >= {half}"):
+        df.where(part).coalesce(1).write.mode("append").parquet(folder)
+        jobs.resume_repayment_job(
+            stream_landed_topic(spark, folder, "*.parquet"), spark.read.parquet(folder), read_table(spark, sf001, "consumer_commits"),
+            declared_columns(spark, sf001, "mt_loan"), out, refused, ck, start="latest",
+        )
+    everything = _facts(repayment.repayment_facts(spark, sf001))
+    added = _facts(jobs.published_facts(spark, out))
+    assert added and added.keys() < everything.keys()
+
+
+def test_continuous_sql_counts_late_copies_once(spark, sf001, scratch):
+    from changeflow.sources.config import declared_columns_map
+    from changeflow.streaming import continuous_sql as cs
+
+    folder, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    df = read_table(spark, sf001, "routed_changes")
+    for part in ("offset % 2 = 1", "offset % 2 = 0"):
+        df.where(part).coalesce(1).write.mode("append").parquet(folder)
+        cs.sql_job(
+            stream_landed_topic(spark, folder, "*.parquet"), declared_columns_map(spark, sf001), cs.COLLECTED_PER_CHANGE, out, ck
+        )
+    assert _same_rows(cs.collected_per_borrower(spark, out), cs.collections_query(spark, sf001))
+    assert spark.read.parquet(f"{out}/refused").count() > 0
