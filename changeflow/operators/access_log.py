@@ -47,9 +47,14 @@ def counted(parsed: DataFrame) -> DataFrame:
 
 
 def line_parts(message: Column) -> tuple[Column, Column]:
-    """The two regular-expression passes over a line: its groups split apart, and the match test."""
-    template = _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))
-    parts = F.split(F.regexp_replace(message, LOG_LINE, template), _SEP, -1)
+    """The two regular-expression passes over a line: its groups split apart, and the match test.
+
+    The groups of the few lines that hold the separator themselves are extracted one by one.
+    """
+    groups = range(1, _GROUPS + 1)
+    split = F.split(F.regexp_replace(message, LOG_LINE, _SEP.join(f"${i}" for i in groups)), _SEP, -1)
+    extracted = F.array(*[F.regexp_extract(message, LOG_LINE, i) for i in groups])
+    parts = F.when(F.contains(message, F.lit(_SEP)), extracted).otherwise(split)
     matched = F.coalesce(message.rlike(LOG_LINE), F.lit(False))
     return parts, matched
 

@@ -77,14 +77,19 @@ def changes_with_cells(spark: SparkSession, data_dir: str, table: str | None = N
     return normalized(spark, data_dir, f"{IS_VALID} and not is_ddl{of_table}").withColumn("row_pos", F.col("row_pos").cast("int"))
 
 
+def write_rejects(norm: DataFrame, path: str) -> None:
+    """Write the rejects of normalized rows as a quarantine table; landed copies count once."""
+    rejects = cdc.rejects(norm).dropDuplicates(["topic", "partition", "offset", "row_pos"])
+    rejects.select("partition", "offset", "row_pos", "reason", "raw_value").write.parquet(path)
+
+
 def cdc_reject_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write records and payload rows that cannot be normalized, with the first failing reason, and return the table.
 
     Without ``table_dir`` the table goes to a new folder under the checkpoint folder.
     """
     path = table_dir or run_folder(spark, "quarantine")
-    rejects = cdc.rejects(normalized(spark, data_dir, "reason is not null"))
-    rejects.select("partition", "offset", "row_pos", "reason", "raw_value").write.parquet(path)
+    write_rejects(cdc.normalize(read_table(spark, data_dir, CDC_TOPIC_TABLE)), path)
     return spark.read.parquet(path)
 
 
@@ -160,20 +165,21 @@ def change_sample(
 
 
 def hot_row_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The source rows with the most captured changes, with their share of all changes."""
+    """The source rows with the most captured changes, with their share of all changes.
+
+    Changes without a row id only count in the total. They are ranked last and dropped
+    after the limit, so that the total and the ranking share one aggregation.
+    """
     rows = changes_with_cells(spark, data_dir).select("db_name", "table_name", "change_id")
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = (
-        rows.where(F.col("change_id").isNotNull())
-        .groupBy("db_name", "table_name", "change_id")
-        .agg(F.count(F.lit(1)).alias("changes"))
-    )
+    counts = rows.groupBy("db_name", "table_name", "change_id").agg(F.count(F.lit(1)).alias("changes"))
+    total = counts.agg(F.sum("changes")).scalar()
     ranked = counts.orderBy(
+        F.col("change_id").isNull(),
         F.col("changes").desc(),
         F.col("db_name").asc_nulls_first(),
         F.col("table_name").asc_nulls_first(),
         F.col("change_id").asc_nulls_first(),
-    ).limit(top)
+    ).limit(top).where(F.col("change_id").isNotNull())
     w = Window.orderBy(
         F.col("changes").desc(),
         F.col("db_name").asc_nulls_first(),

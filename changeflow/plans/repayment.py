@@ -15,7 +15,7 @@ from changeflow.functions.money import money
 from changeflow.functions.timefmt import parse_utc, utc_date
 from changeflow.operators import cdc, repayment, typed_tables
 from changeflow.operators.routing import table_topic
-from changeflow.plans.cdc import cdc_reject_quarantine, changes_with_cells
+from changeflow.plans.cdc import CDC_TOPIC_TABLE, changes_with_cells, write_rejects
 from changeflow.session import run_folder
 from changeflow.plans.state import LOAN_CHANGES_CTE
 from changeflow.sources.config import declared_columns, declared_columns_map
@@ -185,8 +185,18 @@ def raw_to_repayment_facts(spark: SparkSession, data_dir: str, out_dir: str | No
     ``quarantine`` beside it. Without ``out_dir`` a new folder under the checkpoint folder is used.
     """
     base = out_dir or run_folder(spark, "repayment-facts")
-    cdc_reject_quarantine(spark, data_dir, f"{base}/quarantine")
-    raw_facts(spark, data_dir).write.parquet(f"{base}/dwd_repayment")
+    parsed = run_folder(spark, "parsed-changes")
+    # The feed is parsed once; rejects and loan changes are what both outputs need of it.
+    cdc.normalize(read_table(spark, data_dir, CDC_TOPIC_TABLE)).where(
+        "reason is not null or (not is_ddl and table_name = 'mt_loan')"
+    ).select(
+        "topic", "partition", "offset", "timestamp", "row_pos", "reason", "db_name", "table_name", "change_id", "cells",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    ).write.parquet(parsed)
+    rows = spark.read.parquet(parsed)
+    write_rejects(rows, f"{base}/quarantine")
+    changes = loan_changes_from(rows.where("reason is null"), declared_columns(spark, data_dir, "mt_loan"))
+    repayment.facts(changes, order=("partition", "offset", "row_pos")).write.parquet(f"{base}/dwd_repayment")
     return spark.read.parquet(f"{base}/dwd_repayment")
 
 

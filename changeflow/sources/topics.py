@@ -46,17 +46,24 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["topic", "partition", "offset"])
 
 
+#: Bytes of landed files that one micro-batch takes.
+BATCH_BYTES = 64 << 30
+
+
 def stream_landed_topic(
     spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read the landed topic files of ``folder`` matching ``file_glob`` as a stream of records.
 
     New files dropped into the folder are picked up as they arrive; the
-    query's checkpoint remembers which files were processed.
+    query's checkpoint remembers which files were processed. A backlog is read in
+    micro-batches of ``max_files_per_trigger`` files or, by default, :data:`BATCH_BYTES`.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(folder)
 
 

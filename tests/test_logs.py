@@ -88,3 +88,10 @@ def test_parse_line_matches_python_regex(spark):
                 assert p["log_time"] == when.replace(tzinfo=None) - when.utcoffset()
 
     check()
+
+
+def test_a_line_with_the_separator_parses(spark):
+    """The agent is made up for this test: it holds the character that separates groups."""
+    line = '10.0.0.1 - - [01/Mar/2026:10:12:33 +0800] "GET /a HTTP/1.1" 200 532 "-" "odd\u0001agent" "0.123"'
+    row = spark.createDataFrame([(line,)], "message string").select(al.parse_line(F.col("message")).alias("p")).first()["p"]
+    assert (row["parsed"], row["user_agent"], row["path"]) == (True, "odd\u0001agent", "/a")
