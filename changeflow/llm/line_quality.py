@@ -2,13 +2,14 @@
 
 Lines are normalised and hashed, and for each host the documents that carry a line are
 counted. Lines in more documents than the limit are boilerplate and are removed; a text
-that keeps too little is rejected. Copies of one document count as one: documents are
-told apart by their longest line, so a page that was stored a thousand times does not
-make boilerplate of its own text.
+that keeps too little is rejected. Copies of one document count as one: the documents
+that carry a line are told apart by their longest other line, so a page that was stored a
+thousand times does not make boilerplate of its own text.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 
 import numpy as np
@@ -71,7 +72,6 @@ def measure(text: str) -> tuple:
     seen: set[str] = set()
     n_dup_lines = 0
     line_words: dict[int, int] = {}
-    longest = (0, 0)
     for line in text.split("\n"):
         parts = line.encode().lower().split()
         if not parts:
@@ -82,17 +82,17 @@ def measure(text: str) -> tuple:
         h = xxhash.xxh64_intdigest(b" ".join(parts), 42)
         h -= (h >> 63) << 64
         line_words[h] = line_words.get(h, 0) + len(parts)
-        longest = max(longest, (len(parts), h))
     word_chars = len(b"".join(words).decode())
+    longest = heapq.nlargest(2, line_words, key=lambda h: (line_words[h], h))
     return (
         len(words), word_chars, len(SYMBOLS.findall(text)), n_dup_lines, repeated_words(words),
-        list(line_words), list(line_words.values()), longest[1],
+        list(line_words), list(line_words.values()), longest,
     )
 
 
 FIELDS = {
     "n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
-    "n_repeat_words": "bigint", "lines": "array<bigint>", "line_words": "array<bigint>", "longest": "bigint",
+    "n_repeat_words": "bigint", "lines": "array<bigint>", "line_words": "array<bigint>", "longest": "array<bigint>",
 }
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -125,8 +125,9 @@ def judge_texts(
     lines = rows.select("row", "host", "longest", entry.alias("entry")).select(
         "row", "host", "longest", F.col("entry.lines").alias("line"), F.col("entry.line_words").alias("words")
     )
+    longest_other = F.get(F.array_remove("longest", F.col("line")), F.lit(0))
     common = (
-        lines.groupBy("host", "line").agg(F.count_distinct("longest").alias("documents"))
+        lines.groupBy("host", "line").agg(F.count_distinct(F.coalesce(longest_other, F.lit(0))).alias("documents"))
         .where(F.col("documents") > most_documents)
         .select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
     )
