@@ -71,9 +71,10 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed(normalized(spark, data_dir, IS_VALID)).select(*SPLIT_COLUMNS)
 
 
-def changes_with_cells(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Valid non-DDL row changes (cells kept as an array), of one table if it is named."""
-    of_table = f" and table_name = '{table}'" if table is not None else ""
+def changes_with_cells(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    """Valid non-DDL row changes (cells kept as an array), of the named tables or of all."""
+    names = ", ".join(f"'{t}'" for t in tables)
+    of_table = f" and table_name in ({names})" if tables else ""
     return normalized(spark, data_dir, f"{IS_VALID} and not is_ddl{of_table}").withColumn("row_pos", F.col("row_pos").cast("int"))
 
 

@@ -16,8 +16,8 @@ from changeflow.functions.timefmt import parse_utc, utc_date
 from changeflow.operators import cdc, repayment, typed_tables
 from changeflow.operators.routing import table_topic
 from changeflow.plans.cdc import CDC_TOPIC_TABLE, changes_with_cells, write_rejects
-from changeflow.session import run_folder
-from changeflow.plans.state import LOAN_CHANGES_CTE
+from changeflow.plans.state import LOAN_CHANGES_CTE, LOAN_VALUES, loan_last_changes, with_values
+from changeflow.session import run_folder, stored
 from changeflow.sources.config import declared_columns, declared_columns_map
 from changeflow.sources.topics import read_table
 
@@ -223,10 +223,15 @@ def repaid_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repayment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loan: do its signed facts add up to its settled amount now?"""
-    from changeflow.plans.state import loan_last_changes
-
-    loans = loan_last_changes(spark, data_dir).where(F.col("db_name") == "lending")
-    sums = raw_facts(spark, data_dir).groupBy("loan_id").agg(F.sum("amount").alias("facts_sum"))
+    changes = changes_with_cells(spark, data_dir, "mt_loan").where("db_name = 'lending'").select(
+        "partition", "offset", "row_pos", "timestamp", "db_name", "table_name", "change_id", "op", "cells"
+    )
+    changes = stored(changes, "loan-changes")
+    loans = loan_last_changes(with_values(changes, LOAN_VALUES))
+    facts = repayment.facts(
+        loan_changes_from(changes, declared_columns(spark, data_dir, "mt_loan")), order=("partition", "offset", "row_pos")
+    )
+    sums = facts.groupBy("loan_id").agg(F.sum("amount").alias("facts_sum"))
     expected = F.when(
         repayment.settled(F.col("status")), money(F.col("amount"))
     ).otherwise(F.lit(0).cast(repayment.AMOUNT_TYPE))

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared working folder and small guards.
+"""Session-level helpers: the shared working folder, and files in it.
 
 Jobs that cut lineage, keep streaming checkpoints or land intermediate tables
 need a folder every executor can reach, named by ``spark.checkpoint.dir``.
@@ -11,7 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,27 +34,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large; beyond the bound the frame is
-    returned unchanged and Spark plans a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def collect_bounded(df: DataFrame, max_rows: int) -> list:
-    """Collect a configuration table that is known to be small.
-
-    Raises instead of pulling an unexpectedly large table to the driver.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table exceeds {max_rows} rows")
-    return rows
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared checkpoint root and read back, so that several uses compute it once."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,30 +1,23 @@
 """Configuration tables: declared column lists and the routing allow-list.
 
-Both are small, fixed-size tables maintained by hand. Column lists are needed
-when a plan is built (they define the typed tables' schemas), so they are
-read once on the driver with a size guard.
+Column lists are needed when a plan is built, since they define the typed tables'
+schemas. They are read on the driver, one row per declared table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from changeflow.session import collect_bounded
 from changeflow.sources.topics import read_table
 
-MAX_DECLARED_COLUMNS = 100_000
-
 
 def declared_columns_map(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """``table_name -> [column_name, ...]`` in declared position order."""
-    df = read_table(spark, data_dir, "declared_columns").select("table_name", "position", "column_name").distinct()
-    rows = collect_bounded(df.orderBy("table_name", "position"), MAX_DECLARED_COLUMNS)
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        cols = out.setdefault(r["table_name"], [])
-        if r["column_name"] not in cols:
-            cols.append(r["column_name"])
-    return out
+    placed = F.sort_array(F.collect_set(F.struct("position", "column_name")))
+    lists = read_table(spark, data_dir, "declared_columns").groupBy("table_name").agg(placed.alias("columns"))
+    rows = lists.select("table_name", F.array_distinct("columns.column_name").alias("names")).orderBy("table_name")
+    return {r["table_name"]: r["names"] for r in rows.collect()}
 
 
 def declared_columns(spark: SparkSession, data_dir: str, table: str) -> list[str]:

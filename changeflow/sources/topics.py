@@ -122,12 +122,9 @@ def read_from_commits(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Records at or after the committed position of their partition.
 
     ``commits`` holds ``(topic, partition, committed)``; partitions without a
-    commit are read from the earliest offset. The commit table has one row per
-    partition, so the join is broadcast only after a size check.
+    commit are read from the earliest offset.
     """
-    from changeflow.session import bounded_broadcast
-
-    positions = bounded_broadcast(commits.select("topic", "partition", "committed"), 100_000)
+    positions = commits.select("topic", "partition", "committed")
     joined = records.join(positions, ["topic", "partition"], "left")
     return joined.where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).drop(
         "committed"
