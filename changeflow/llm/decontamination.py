@@ -2,14 +2,16 @@
 
 Texts and items become templates: numbers, capitalised words and units turn into
 typed placeholders. Windows of template tokens are hashed and joined. Matches with
-the same distance between their places in text and item belong to one passage; it
-counts only if every value in the item was replaced by the same value throughout.
+the same distance between their places in text and item are aligned; the passage is
+the longest stretch of them in which every value of the item has one new value. Two
+values may become equal, and a change outside of the stretch does not count against it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
@@ -83,12 +85,46 @@ def template_windows(text: str, codes: TemplateCodes) -> tuple[list[str], np.nda
     return tokens, code, at, hashes[at]
 
 
-WINDOW_FIELDS = {"place": "bigint", "hash": "bigint", "slots": "array<string>"}
+#: ``text_hash`` tells different texts with the same id apart.
+WINDOW_FIELDS = {
+    "text_hash": "bigint", "n_windows": "bigint", "place": "bigint", "hash": "bigint", "tokens": "array<string>",
+}
 
 
-def _rows(tokens: list[str], code: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
-    for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
-        yield i, h, [tokens[k] for k in range(i, i + WINDOW) if code[k] <= UNIT]
+def _rows(text: str, tokens: list[str], n_windows: int, at: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
+    if len(at):
+        text_hash = xxhash.xxh64_intdigest(text.encode()) >> 1
+        for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
+            yield text_hash, n_windows, i, h, tokens[i : i + WINDOW]
+
+
+def longest_passage(matches: Sequence[tuple[int, Sequence[str], Sequence[str]]]) -> tuple[int, int]:
+    """Windows in the longest consistent stretch of aligned matches, and the values changed in it.
+
+    A match is its place in the item, the item's tokens there and the text's tokens.
+    Of stretches with equally many windows, the one with the fewest changed values counts.
+    """
+    pairs = {place + k: pair for place, was, now in matches for k, pair in enumerate(zip(was, now))}
+    starts = sorted({place for place, _, _ in matches})
+    latest: dict[str, tuple[str, int]] = {}
+    first = ended = 0
+    stretches = []
+    for at in sorted(pairs):
+        was, now = pairs[at]
+        value, seen = latest.get(was, (now, at))
+        if value != now:
+            first = max(first, seen + 1)
+        latest[was] = now, at
+        while ended < len(starts) and starts[ended] + WINDOW - 1 <= at:
+            ended += 1
+        stretches.append((max(ended - bisect_left(starts, first), 0), first, at))
+    most = max(n for n, _, _ in stretches)
+    ends = {first: at for n, first, at in reversed(stretches) if n == most}
+    changed = (
+        len({pair for at, pair in pairs.items() if first <= at <= end and pair[0] != pair[1]})
+        for first, end in ends.items()
+    )
+    return most, min(changed)
 
 
 def _filter_places(hashes: np.ndarray) -> np.ndarray:
@@ -128,7 +164,12 @@ def find_benchmark_passages(
 
     def all_windows():
         codes = TemplateCodes()
-        return one_by_one(lambda text: _rows(*template_windows(text, codes)))
+        
+        def judge(text: str) -> Iterable[tuple]:
+            tokens, _, at, hashes = template_windows(text, codes)
+            return _rows(text, tokens, len(at), at, hashes)
+
+        return one_by_one(judge)
 
     map_texts(benchmark, all_windows, WINDOW_FIELDS, {"item": item_id_col}, item_text_col).write.parquet(
         f"{folder}/windows"
@@ -140,36 +181,29 @@ def find_benchmark_passages(
         codes = TemplateCodes()
 
         def judge(text: str) -> Iterable[tuple]:
-            tokens, code, at, hashes = template_windows(text, codes)
+            tokens, _, at, hashes = template_windows(text, codes)
             place = _filter_places(hashes)
             hit = known.value[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1) > 0
-            return _rows(tokens, code, at[hit], hashes[hit])
+            return _rows(text, tokens, len(at), at[hit], hashes[hit])
 
         return one_by_one(judge)
 
     candidates = map_texts(docs, known_windows, WINDOW_FIELDS, {"id": id_col}, text_col)
-    item = windows.select("item", F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"))
-    lengths = windows.groupBy("item").agg(F.count_distinct("place").alias("n_windows"))
-    matches = candidates.join(item, "hash").select(
-        "id", "item", (F.col("place") - F.col("item_place")).alias("shift"), "place",
-        F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now")).alias("pairs"),
+    item = windows.select(
+        "item", "hash", F.col("text_hash").alias("item_hash"), "n_windows",
+        F.col("place").alias("item_place"), F.col("tokens").alias("was"),
     )
-    passages = matches.groupBy("id", "item", "shift").agg(
-        F.count_distinct("place").alias("matched"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
-    )
-
-    def distinct(field: str):
-        return F.size(F.array_distinct(F.col(f"pairs.{field}")))
-
-    consistent = (distinct("was") == F.size("pairs")) & (distinct("now") == F.size("pairs"))
-    enough = F.col("matched") >= F.least(F.lit(PASSAGE - WINDOW + 1), F.col("n_windows"))
-    changed = F.size(F.filter("pairs", lambda p: p["was"] != p["now"]))
-    best = F.max(F.struct(F.col("matched"), (-changed).alias("kept"))).alias("best")
-    return (
-        passages.join(lengths, "item").where(consistent & enough).groupBy("id", "item").agg(best)
-        .select(
-            F.col("id").alias(id_col), F.col("item").alias(item_id_col),
-            (F.col("best.matched") + WINDOW - 1).alias("n_tokens"), (-F.col("best.kept")).alias("n_changed"),
-        )
+    aligned = candidates.drop("n_windows").join(item, "hash").groupBy(
+        "id", "text_hash", "item", "item_hash", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")
+    ).agg(F.collect_set(F.struct("item_place", "was", F.col("tokens").alias("now"))).alias("matches"))
+
+    @F.udf("matched bigint, kept int")
+    def passage(matches, n_windows):
+        matched, changed = longest_passage(matches)
+        return (matched, -changed) if matched >= min(PASSAGE - WINDOW + 1, n_windows) else None
+
+    best = F.max(passage("matches", "n_windows")).alias("best")
+    return aligned.groupBy("id", "item").agg(best).where(F.col("best").isNotNull()).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_id_col),
+        (F.col("best.matched") + WINDOW - 1).alias("n_tokens"), (-F.col("best.kept")).alias("n_changed"),
     )

@@ -72,15 +72,21 @@ QUESTION = (
     "so how many apples does Tom still have at the end of the day"
 )
 
+NAMES = "{} goes to the shop and {} buys bread while {} waits at the door until {} is back"
+
 
 def test_changed_questions_are_found_if_the_changes_are_consistent(spark):
     changed = QUESTION.replace("Tom", "Maria").replace("12", "250").replace("Anna", "Ben")
     mixed = QUESTION.replace("Tom buys", "Maria buys").replace("does Tom", "does Paul")
     texts = [f"Intro. {QUESTION}? More text.", changed, mixed, "Nothing of this kind here at all, only words.", None, ""]
+    # Two values that become equal, and a name with another value every few words.
+    texts += [QUESTION.replace("12", "4").replace("3", "4"), NAMES.format("Ann", "Ben", "Cid", "Dan")]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], "doc_id int, text string")
-    items = spark.createDataFrame([(7, QUESTION), (8, None), (9, "Too short")], "item_id int, text string")
+    items = [(7, QUESTION), (8, None), (9, "Too short"), (10, NAMES.format(*["Tom"] * 4))]
+    items = spark.createDataFrame(items, "item_id int, text string")
     found = decontamination.find_benchmark_passages(docs, items).collect()
-    assert {(r["doc_id"], r["item_id"], r["n_changed"]) for r in found} == {(0, 7, 0), (1, 7, 3)}
+    assert {(r["doc_id"], r["item_id"], r["n_changed"]) for r in found} == {(0, 7, 0), (1, 7, 3), (2, 7, 1), (6, 7, 2)}
+    assert {r["n_tokens"] for r in found if r["doc_id"] == 2} == {len(QUESTION.split()) - 1}
     assert decontamination.find_benchmark_passages(docs, items.limit(0)).count() == 0
 
 
