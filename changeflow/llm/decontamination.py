@@ -1,7 +1,9 @@
 """Find benchmark items in texts, also when their numbers, names or units were changed.
 
 Texts and items become templates: numbers, capitalised words and units turn into
-typed placeholders. Windows of template tokens are hashed and joined. Matches with
+typed placeholders. Windows of template tokens are hashed and joined. Windows with few
+plain words would match almost anything as templates, so their literal tokens are hashed
+instead; beside a matching template they count as part of it. Matches with
 the same distance between their places in text and item are aligned; the passage is
 the longest stretch of them in which every value of the item has one new value. Two
 values may become equal, and a change outside of the stretch does not count against it.
@@ -33,13 +35,16 @@ UNITS = frozenset(
 
 NUMBER, NAME, UNIT = 1, 2, 3
 
-#: Template tokens in a window, and how many of them must be plain words.
+#: Tokens in a window, and how many of them must be plain words for it to match as a template.
 WINDOW = 8
 PLAIN_WORDS = 4
 
 #: Tokens in a row that make a passage; shorter items must match as a whole.
 PASSAGE = 13
 
+#: Tokens kept on both sides of a window: all that a passage around it can need.
+MARGIN = PASSAGE - WINDOW
+
 #: Bits of the filter that keeps windows without any counterpart out of the join. Its size
 #: is fixed (4 MB): with more benchmark windows it only lets more of them through to the join.
 FILTER_BITS = 1 << 25
@@ -47,18 +52,19 @@ FILTER_BITS = 1 << 25
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class TemplateCodes(dict):
-    """The code of each token: its placeholder's type, or a hash of the plain word."""
+class TokenCodes(dict):
+    """A hash of each token whose last two bits are its placeholder's type, or 0 for a plain word."""
 
     def __missing__(self, token: str) -> int:
         if token[0].isdigit():
-            code = NUMBER
+            kind = NUMBER
         elif token.lower() in UNITS:
-            code = UNIT
+            kind = UNIT
         elif token[0].isupper():
-            code = NAME
+            kind = NAME
         else:
-            code = xxhash.xxh64_intdigest(token) | 4
+            kind = 0
+        code = xxhash.xxh64_intdigest(token) & ~3 | kind
         if len(self) > 500_000:
             self.clear()
         self[token] = code
@@ -75,37 +81,62 @@ def window_hashes(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
     return total
 
 
-def template_windows(text: str, codes: TemplateCodes) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, their codes, and place and hash of every window with enough plain words."""
+def text_windows(text: str, codes: TokenCodes) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Tokens, and for every window its hash and whether it is one of a template."""
     tokens = TOKEN.findall(text)
-    code = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
-    hashes = window_hashes(code)
-    plain = np.append(0, np.cumsum(code > UNIT))
-    at = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS) if len(hashes) else np.empty(0, np.int64)
-    return tokens, code, at, hashes[at]
-
-
-#: ``text_hash`` tells different texts with the same id apart.
+    literal = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+    kind = literal & np.uint64(3)
+    hashes = window_hashes(np.where(kind > 0, kind, literal))
+    plain = np.append(0, np.cumsum(kind == 0))
+    is_template = plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS if len(hashes) else np.empty(0, bool)
+    if not is_template.all():
+        hashes = np.where(is_template, hashes, window_hashes(literal))
+    return tokens, hashes, is_template
+
+
+#: ``text_hash`` tells different texts with the same id apart. ``before`` and ``tokens`` are the
+#: tokens ahead of the window, nearest first, and those from its start on, each with the margin.
 WINDOW_FIELDS = {
-    "text_hash": "bigint", "n_windows": "bigint", "place": "bigint", "hash": "bigint", "tokens": "array<string>",
+    "text_hash": "bigint", "n_windows": "bigint", "place": "bigint", "hash": "bigint", "is_template": "boolean",
+    "before": "array<string>", "tokens": "array<string>",
 }
 
 
-def _rows(text: str, tokens: list[str], n_windows: int, at: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
+def _rows(text: str, tokens: list[str], hashes: np.ndarray, is_template: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
     if len(at):
         text_hash = xxhash.xxh64_intdigest(text.encode()) >> 1
-        for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
-            yield text_hash, n_windows, i, h, tokens[i : i + WINDOW]
+        for i, h, t in zip(at.tolist(), hashes[at].view(np.int64).tolist(), is_template[at].tolist()):
+            before = tokens[max(i - MARGIN, 0) : i][::-1] if t else []
+            yield text_hash, len(hashes), i, h, t, before, tokens[i : i + WINDOW + (MARGIN if t else 0)]
+
+
+def same_template(was: Sequence[str], now: Sequence[str], codes: TokenCodes) -> int:
+    """Tokens at the start of two lists that are equal, or two values of the same type."""
+    for n, (a, b) in enumerate(zip(was, now)):
+        if a != b and (not codes[a] & 3 or codes[a] & 3 != codes[b] & 3):
+            return n
+    return min(len(was), len(now))
+
+
+def widened(match: Sequence, codes: TokenCodes) -> Iterator[tuple[int, Sequence[str], Sequence[str]]]:
+    """All windows around a matching one that have the same template, each as in :func:`longest_passage`."""
+    place, was_before, was, now_before, now = match
+    back = same_template(was_before, now_before, codes)
+    ahead = same_template(was, now, codes)
+    was, now = ([*before[:back][::-1], *tokens[:ahead]] for before, tokens in ((was_before, was), (now_before, now)))
+    for k in range(back + ahead - WINDOW + 1):
+        yield place - back + k, was[k : k + WINDOW], now[k : k + WINDOW]
 
 
-def longest_passage(matches: Sequence[tuple[int, Sequence[str], Sequence[str]]]) -> tuple[int, int]:
+def longest_passage(matches: Iterable[tuple[int, Sequence[str], Sequence[str]]]) -> tuple[int, int]:
     """Windows in the longest consistent stretch of aligned matches, and the values changed in it.
 
     A match is its place in the item, the item's tokens there and the text's tokens.
     Of stretches with equally many windows, the one with the fewest changed values counts.
     """
-    pairs = {place + k: pair for place, was, now in matches for k, pair in enumerate(zip(was, now))}
-    starts = sorted({place for place, _, _ in matches})
+    windows = {place: (was, now) for place, was, now in matches}
+    pairs = {place + k: pair for place, window in windows.items() for k, pair in enumerate(zip(*window))}
+    starts = sorted(windows)
     latest: dict[str, tuple[str, int]] = {}
     first = ended = 0
     stretches = []
@@ -163,11 +194,11 @@ def find_benchmark_passages(
     folder = run_folder(spark, "decontamination")
 
     def all_windows():
-        codes = TemplateCodes()
+        codes = TokenCodes()
         
         def judge(text: str) -> Iterable[tuple]:
-            tokens, _, at, hashes = template_windows(text, codes)
-            return _rows(text, tokens, len(at), at, hashes)
+            tokens, hashes, is_template = text_windows(text, codes)
+            return _rows(text, tokens, hashes, is_template, np.arange(len(hashes)))
 
         return one_by_one(judge)
 
@@ -178,28 +209,29 @@ def find_benchmark_passages(
     known = spark.sparkContext.broadcast(_window_filter(windows))
 
     def known_windows():
-        codes = TemplateCodes()
+        codes = TokenCodes()
 
         def judge(text: str) -> Iterable[tuple]:
-            tokens, _, at, hashes = template_windows(text, codes)
+            tokens, hashes, is_template = text_windows(text, codes)
             place = _filter_places(hashes)
             hit = known.value[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1) > 0
-            return _rows(text, tokens, len(at), at[hit], hashes[hit])
+            return _rows(text, tokens, hashes, is_template, np.flatnonzero(hit))
 
         return one_by_one(judge)
 
     candidates = map_texts(docs, known_windows, WINDOW_FIELDS, {"id": id_col}, text_col)
     item = windows.select(
-        "item", "hash", F.col("text_hash").alias("item_hash"), "n_windows",
-        F.col("place").alias("item_place"), F.col("tokens").alias("was"),
+        "item", "hash", "is_template", F.col("text_hash").alias("item_hash"), "n_windows",
+        F.col("place").alias("item_place"), F.col("before").alias("was_before"), F.col("tokens").alias("was"),
     )
-    aligned = candidates.drop("n_windows").join(item, "hash").groupBy(
+    aligned = candidates.drop("n_windows").join(item, ["hash", "is_template"]).groupBy(
         "id", "text_hash", "item", "item_hash", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")
-    ).agg(F.collect_set(F.struct("item_place", "was", F.col("tokens").alias("now"))).alias("matches"))
+    ).agg(F.collect_set(F.struct("item_place", "was_before", "was", "before", "tokens")).alias("matches"))
+    token_codes = TokenCodes()
 
     @F.udf("matched bigint, kept int")
     def passage(matches, n_windows):
-        matched, changed = longest_passage(matches)
+        matched, changed = longest_passage(w for m in matches for w in widened(m, token_codes))
         return (matched, -changed) if matched >= min(PASSAGE - WINDOW + 1, n_windows) else None
 
     best = F.max(passage("matches", "n_windows")).alias("best")

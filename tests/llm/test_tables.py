@@ -90,6 +90,19 @@ def test_changed_questions_are_found_if_the_changes_are_consistent(spark):
     assert decontamination.find_benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_few_plain_words_are_found(spark):
+    capitals = QUESTION.upper()
+    # Only the first window of this item has enough plain words.
+    names = "we saw how they met Ann Ben Cid Dan Eve Fay Gus Hal Ida Jon"
+    renamed = names.replace("Ben", "Bob").replace("Eve", "Emma")
+    texts = [f"Intro. {capitals} More.", names, renamed, "we saw how they met Ann Ben Cid and then left for home again"]
+    texts += ["ANNA BUYS 3 PEARS FOR 2 EUROS AND LATER SELLS ALL OF THEM TO TOM AND BEN AT NIGHT"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, capitals), (2, names)], "item_id int, text string")
+    found = decontamination.find_benchmark_passages(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_changed"]) for r in found} == {(0, 1, 0), (1, 2, 0), (2, 2, 2)}
+
+
 def test_pages_survive_the_archive(spark, scratch):
     rng = random.Random(6)
     payloads = [
