@@ -2,14 +2,12 @@
 
 Lines are normalised and hashed, and for each host the documents that carry a line are
 counted. Lines in more documents than the limit are boilerplate and are removed; a text
-that keeps too little is rejected. Copies of one document count as one: the documents
-that carry a line are told apart by their longest other line, so a page that was stored a
-thousand times does not make boilerplate of its own text.
+that keeps too little is rejected. Exact copies count as one document, so a page that was
+stored a thousand times does not make boilerplate of its own text.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 
 import numpy as np
@@ -83,16 +81,15 @@ def measure(text: str) -> tuple:
         h -= (h >> 63) << 64
         line_words[h] = line_words.get(h, 0) + len(parts)
     word_chars = len(b"".join(words).decode())
-    longest = heapq.nlargest(2, line_words, key=lambda h: (line_words[h], h))
     return (
         len(words), word_chars, len(SYMBOLS.findall(text)), n_dup_lines, repeated_words(words),
-        list(line_words), list(line_words.values()), longest,
+        list(line_words), list(line_words.values()), xxhash.xxh64_intdigest(text.encode()) >> 1,
     )
 
 
 FIELDS = {
     "n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
-    "n_repeat_words": "bigint", "lines": "array<bigint>", "line_words": "array<bigint>", "longest": "array<bigint>",
+    "n_repeat_words": "bigint", "lines": "array<bigint>", "line_words": "array<bigint>", "text_hash": "bigint",
 }
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -109,7 +106,7 @@ def judge_texts(
     ``base_failed`` is true for texts with too few words or too many repeated ones.
     ``removed_lines`` has the hashes of the text's boilerplate lines (see
     :func:`without_lines`). A null text counts as empty and fails; a null host is a host
-    of its own. Repeated rows are kept and count as one document.
+    of its own. Rows with the same text are kept and count as one document.
     """
     spark = docs.sparkSession
     path = run_folder(spark, "lines")
@@ -122,12 +119,11 @@ def judge_texts(
     rows = spark.read.parquet(path)
 
     entry = F.explode(F.arrays_zip("lines", "line_words"))
-    lines = rows.select("row", "host", "longest", entry.alias("entry")).select(
-        "row", "host", "longest", F.col("entry.lines").alias("line"), F.col("entry.line_words").alias("words")
+    lines = rows.select("row", "host", "text_hash", entry.alias("entry")).select(
+        "row", "host", "text_hash", F.col("entry.lines").alias("line"), F.col("entry.line_words").alias("words")
     )
-    longest_other = F.get(F.array_remove("longest", F.col("line")), F.lit(0))
     common = (
-        lines.groupBy("host", "line").agg(F.count_distinct(F.coalesce(longest_other, F.lit(0))).alias("documents"))
+        lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("documents"))
         .where(F.col("documents") > most_documents)
         .select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
     )
