@@ -1,7 +1,7 @@
 """Reject texts that are mostly junk or mostly lines that their host repeats everywhere.
 
 Lines are normalised and hashed, and for each host the documents that carry a line are
-counted. Lines in more documents than the limit are boilerplate and are removed; a text
+counted. Lines in a large enough share of them are boilerplate and are removed; a text
 that keeps too little is rejected. Exact copies count as one document, so a page that was
 stored a thousand times does not make boilerplate of its own text.
 """
@@ -28,8 +28,10 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 
-#: Documents of one host that may carry a line.
-MOST_DOCUMENTS = 100
+#: A line is boilerplate in this share of a host's documents, but never in fewer than the least
+#: number. A share holds for hosts of any size: short ordinary lines recur more in larger ones.
+BOILERPLATE_SHARE = 0.05
+LEAST_DOCUMENTS = 5
 
 #: Share of its words that a text must keep when boilerplate lines are removed.
 LEAST_KEPT = 0.5
@@ -99,7 +101,8 @@ def judge_texts(
     host_col: str = "source",
     id_col: str = "doc_id",
     text_col: str = "text",
-    most_documents: int = MOST_DOCUMENTS,
+    boilerplate_share: float = BOILERPLATE_SHARE,
+    least_documents: int = LEAST_DOCUMENTS,
 ) -> DataFrame:
     """One row per input row: its id, figures, ``base_failed``, ``kept`` and ``removed_lines``.
 
@@ -122,9 +125,14 @@ def judge_texts(
     lines = rows.select("row", "host", "text_hash", entry.alias("entry")).select(
         "row", "host", "text_hash", F.col("entry.lines").alias("line"), F.col("entry.line_words").alias("words")
     )
+    hosts = rows.select(F.col("host").alias("sized_host"), "text_hash").distinct().groupBy("sized_host").agg(
+        F.count("*").alias("host_documents")
+    )
     common = (
         lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("documents"))
-        .where(F.col("documents") > most_documents)
+        .where(F.col("documents") >= least_documents)
+        .join(hosts, F.col("host").eqNullSafe(F.col("sized_host")))
+        .where(F.col("documents") >= boilerplate_share * F.col("host_documents"))
         .select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
     )
     is_common = (F.col("line") == F.col("common_line")) & F.col("host").eqNullSafe(F.col("common_host"))
