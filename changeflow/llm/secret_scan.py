@@ -35,27 +35,36 @@ BASE_KINDS = ("assign", "access", "hex")
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Characters that random keys are written in, and the entropy from which a window looks random."""
+    """Characters that random keys are written in, and the entropy from which a window looks random.
+
+    ``mixed_bits`` holds for strings with lower and upper case. Few words are written so,
+    and many windows of random keys stay well below the highest possible entropy.
+    """
 
     kind: str
     pattern: str
     alphabet: str
     min_bits: float
+    mixed_bits: float
 
 
 LETTERS_AND_DIGITS = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CLASSES = (
-    CharacterClass("entropy_hex", "[0-9A-Fa-f]", "0123456789abcdefABCDEF", 3.0),
-    CharacterClass("entropy_base64", "[A-Za-z0-9+/=_-]", LETTERS_AND_DIGITS + "+/=_-", 3.9),
+    CharacterClass("entropy_hex", "[0-9A-Fa-f]", "0123456789abcdefABCDEF", 3.0, 3.0),
+    CharacterClass("entropy_base64", "[A-Za-z0-9+/=_-]", LETTERS_AND_DIGITS + "+/=_-", 3.9, 3.5),
 )
 
 #: Characters in a window; shorter strings are no candidates.
 WINDOW = 20
 
-#: Strings that look random but are no secrets: those without any digit or any letter,
-#: counting sequences, and placeholders of documentation.
+#: Words of two letters that joined names such as ``convertToStringOrNothing`` hold.
+SHORT_WORDS = "An|As|At|Be|By|Do|Go|Id|If|In|Is|It|My|No|Of|On|Or|So|To|Up|Us|We"
+
+#: Strings that look random but are no secrets: those without any letter, or without any digit
+#: unless their case changes more often than in joined words, counting sequences, and
+#: placeholders of documentation.
 ALLOWED = (
-    "^[^0-9]*$",
+    f"^(?!(?:.*(?!{SHORT_WORDS})[A-Z][a-z](?=[A-Z])){{2}})[^0-9]*$",
     "^[^A-Za-z]*$",
     "(?i)example|sample|placeholder|dummy|xxxx",
     "(?i)0123456789|abcdefgh",
@@ -141,7 +150,9 @@ def _random_looking(text: Column, cls: CharacterClass, allowed: Sequence[str]) -
         explained = F.lit(False)
         for pattern in allowed:
             explained = explained | c["value"].rlike(pattern)
-        return F.when(explained, False).otherwise(highest_entropy(c["value"], cls.alphabet) >= cls.min_bits)
+        mixed = c["value"].rlike("[a-z]") & c["value"].rlike("[A-Z]")
+        least = F.when(mixed, cls.mixed_bits).otherwise(cls.min_bits)
+        return F.when(explained, False).otherwise(highest_entropy(c["value"], cls.alphabet) >= least)
 
     return F.filter(candidates, is_secret)
 
