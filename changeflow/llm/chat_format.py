@@ -2,6 +2,8 @@
 
 In each rendering one participant is the assistant whose words are learned, the others
 are users with their names, and the loss mask covers exactly the assistant's words.
+Long dialogues are rendered in parts; each part has a rendering for every participant of
+the whole dialogue and starts with the instructions given before it.
 """
 
 from __future__ import annotations
@@ -67,13 +69,14 @@ def rotate_perspectives(
     text_col: str = "text",
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """One row per dialogue part and speaker in it.
+    """One row per dialogue part and speaker of the whole dialogue.
 
     Columns: the dialogue's id, ``part``, ``speaker``, ``text`` and ``learned`` (spans of
     code points, end excluded). Turns are ordered by number, then role, then text; repeated
     turns stay. Turns without a number come first in a part of their own (null). A null text
-    is an empty turn; a null role is a nameless user who gets no rendering. A part in which
-    nobody but the system speaks has one row without speaker and spans.
+    is an empty turn; a null role is a nameless user who gets no rendering. The system's turns
+    of earlier parts come first in each part, equal ones once. Parts of a dialogue in which
+    nobody but the system speaks have one row without speaker and spans.
     """
     rows = turns.select(
         F.col(id_col).alias("id"), F.floor(F.col(turn_col) / turns_per_part).cast("bigint").alias("part"),
@@ -82,8 +85,20 @@ def rotate_perspectives(
         ).alias("turn"),
     )
     parts = rows.groupBy("id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    speakers = F.array_distinct(F.filter("turns.role", lambda r: r.isNotNull() & (r != SYSTEM)))
-    seen = parts.select("id", "part", "turns", F.explode_outer(speakers).alias("speaker"))
+    is_system = F.col("turn.role").eqNullSafe(SYSTEM)
+    # One row per speaker and per different instruction; the first place of an instruction counts.
+    known = rows.groupBy("id", "turn.role", F.when(is_system, F.col("turn.text")).alias("instruction")).agg(
+        F.min(F.when(is_system, F.struct("part", "turn"))).alias("given")
+    )
+    dialogues = known.groupBy(F.col("id").alias("dialogue")).agg(
+        F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"),
+        F.sort_array(F.collect_list("given")).alias("given"),
+    )
+    earlier = F.filter("given", lambda g: F.col("part").isNotNull() & (g["part"].isNull() | (g["part"] < F.col("part"))))
+    seen = parts.join(dialogues, F.col("id").eqNullSafe(F.col("dialogue"))).select(
+        "id", "part", F.concat(F.transform(earlier, lambda g: g["turn"]), "turns").alias("turns"),
+        F.explode_outer("speakers").alias("speaker"),
+    )
     pieces = seen.select("id", "part", "speaker", _rendered(F.col("turns"), F.col("speaker")).alias("pieces"))
     text = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "")
     return pieces.select(

@@ -144,6 +144,19 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert "<|im_start|>user name=Ann_Lee\n" in rows[1, "bob"]["text"]
 
 
+def test_every_part_has_all_speakers_and_the_instructions_before_it(spark):
+    # Made-up turns: bob speaks only in the first part, cid only in the last.
+    turns = [(0, "system", "Be kind."), (1, "bob", "Hi"), (2, "ann", "a"), (3, "ann", "b"), (4, "system", "Be brief."), (5, "cid", "c")]
+    table = spark.createDataFrame([(i, *t) for i in (1, None) for t in turns], "conv_id int, turn int, role string, text string")
+    rows = chat_format.rotate_perspectives(table, turns_per_part=2).collect()
+    assert {(r["conv_id"], r["part"], r["speaker"]) for r in rows} == {
+        (i, p, s) for i in (1, None) for p in range(3) for s in ("ann", "bob", "cid")
+    }
+    assert len(rows) == 18 and all(r["text"].startswith("<|im_start|>system\nBe kind.") for r in rows)
+    assert {r["part"] for r in rows if "Be brief." in r["text"]} == {2}
+    assert [r["learned"] for r in rows if (r["part"], r["speaker"]) == (1, "bob")] == [[], []]
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.bad.org/x", "http://good.org/en/1?q#f", "http://www.good.org/en/1", None, "no url", "http://b.bad.org"]
     pages = [(i, u) for i, u in enumerate(urls)] + [(100 + i, f"http://a.bad.org/{i}") for i in range(60)]
