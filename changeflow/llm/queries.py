@@ -15,6 +15,7 @@ from changeflow.llm import (
     line_quality,
     secret_scan,
     simhash,
+    site_tree,
     token_counts,
     url_reputation,
     warc,
@@ -114,3 +115,8 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return site_tree.extract_text(_table(spark, data_dir, "pages"))
