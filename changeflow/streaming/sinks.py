@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,37 @@ def latest_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table written by a job; an empty frame when nothing was written yet."""
+    """Read a Parquet table written by a job; an empty frame when nothing was committed yet.
+
+    The schema is stated, since a job that was stopped in its first batch leaves a folder
+    without a committed file.
+    """
+    empty = spark.createDataFrame([], schema)
     if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    return empty
+
+
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set options of the session for a while; a streaming query keeps those that it started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_to_completion(
@@ -120,14 +148,15 @@ def _latest_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] | Non
     return upto, f"{log_dir}/{SNAPSHOTS}/{attempt}"
 
 
-def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
+def read_upsert_log(spark: SparkSession, log_dir: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """Latest row per key of an upsert log written by :func:`write_batch_once`.
 
     Reads the newest compacted snapshot (if any) plus only the batches written
-    after it; the batch folders before it are pruned by partition.
+    after it; the batch folders before it are pruned by partition. With ``schema`` (that of
+    the log, ``batch_id`` included) a log without a committed batch reads as empty.
     """
     snap = _latest_snapshot(spark, log_dir)
-    log = spark.read.parquet(log_dir)
+    log = read_table_or_empty(spark, log_dir, schema) if schema else spark.read.parquet(log_dir)
     if snap is None:
         return latest_rows(log, keys)
     upto, path = snap

@@ -8,6 +8,7 @@ import pytest
 
 from changeflow.plans import logs, state
 from changeflow.streaming import jobs
+from changeflow.streaming import totals as running_totals
 from changeflow.streaming.sinks import latest_rows
 from changeflow.sources.topics import read_table, stream_landed_topic
 from tests.conftest import topic_frame, topic_rows
@@ -105,7 +106,7 @@ def test_window_and_total_jobs_equal_batch(spark, sf001):
     totals = repayment.raw_facts(spark, sf001).groupBy("user_id").agg(
         F.sum("amount").cast("decimal(31,0)").alias("net"), F.count(F.lit(1)).alias("facts")
     )
-    assert _same_rows(jobs.repaid_total_query(spark, sf001), totals)
+    assert _same_rows(running_totals.repaid_total_query(spark, sf001), totals)
     assert _same_rows(jobs.repayment_fact_query(spark, sf001), repayment.repayment_facts(spark, sf001))
 
 
