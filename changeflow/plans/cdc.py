@@ -16,7 +16,7 @@ from changeflow.operators.ordered import neighbour, running_max_before
 from changeflow.operators.routing import route_by_config as route_with_table
 from changeflow.operators.routing import route_topic
 from changeflow.session import run_folder
-from changeflow.sources.topics import read_table
+from changeflow.sources.topics import read_records, read_table
 
 CDC_TOPIC_TABLE = "cdc_feed"
 
@@ -48,11 +48,9 @@ def normalized(
 ) -> DataFrame:
     """Every normalized row, valid or rejected, with its source position; only those that match the SQL condition ``keep``.
 
-    Records are parsed and filtered where they are read. Landed copies are removed
-    afterwards, so that only the rows and columns a query needs are shuffled.
+    Landed copies are left out and records are parsed where they are read, so nothing is shuffled.
     """
-    rows = cdc.normalize(read_table(spark, data_dir, CDC_TOPIC_TABLE), first_row_only=first_row_only)
-    return rows.where(keep).dropDuplicates(["topic", "partition", "offset", "row_pos"])
+    return cdc.normalize(read_records(spark, data_dir, CDC_TOPIC_TABLE), first_row_only=first_row_only).where(keep)
 
 
 def routed(norm: DataFrame) -> DataFrame:
@@ -79,9 +77,8 @@ def changes_with_cells(spark: SparkSession, data_dir: str, *tables: str) -> Data
 
 
 def write_rejects(norm: DataFrame, path: str) -> None:
-    """Write the rejects of normalized rows as a quarantine table; landed copies count once."""
-    rejects = cdc.rejects(norm).dropDuplicates(["topic", "partition", "offset", "row_pos"])
-    rejects.select("partition", "offset", "row_pos", "reason", "raw_value").write.parquet(path)
+    """Write the rejects of normalized rows as a quarantine table."""
+    cdc.rejects(norm).select("partition", "offset", "row_pos", "reason", "raw_value").write.parquet(path)
 
 
 def cdc_reject_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -90,7 +87,7 @@ def cdc_reject_quarantine(spark: SparkSession, data_dir: str, table_dir: str | N
     Without ``table_dir`` the table goes to a new folder under the checkpoint folder.
     """
     path = table_dir or run_folder(spark, "quarantine")
-    write_rejects(cdc.normalize(read_table(spark, data_dir, CDC_TOPIC_TABLE)), path)
+    write_rejects(cdc.normalize(read_records(spark, data_dir, CDC_TOPIC_TABLE)), path)
     return spark.read.parquet(path)
 
 
@@ -214,7 +211,9 @@ def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of status moves per table, exact text (misspellings show up as their own moves)."""
-    cells = _update_cells(spark, data_dir).where(F.col("column_name") == "status")
+    cells = changes_with_cells(spark, data_dir).where("op = 'u'").select(
+        "db_name", "table_name", cdc.cell("status", "before_value").alias("before_value"), cdc.cell("status").alias("now_value")
+    )
     moved = cells.where(~F.col("before_value").eqNullSafe(F.col("now_value")))
     return moved.groupBy(
         "db_name",

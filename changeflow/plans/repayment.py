@@ -19,7 +19,7 @@ from changeflow.plans.cdc import CDC_TOPIC_TABLE, changes_with_cells, write_reje
 from changeflow.plans.state import LOAN_CHANGES_CTE, LOAN_VALUES, loan_last_changes, with_values
 from changeflow.session import run_folder, stored
 from changeflow.sources.config import declared_columns, declared_columns_map
-from changeflow.sources.topics import read_table
+from changeflow.sources.topics import read_records, read_table
 
 ROUTED_TABLE = "routed_changes"
 LOAN_TOPIC = "dwb_lending_mt_loan"
@@ -187,7 +187,7 @@ def raw_to_repayment_facts(spark: SparkSession, data_dir: str, out_dir: str | No
     base = out_dir or run_folder(spark, "repayment-facts")
     parsed = run_folder(spark, "parsed-changes")
     # The feed is parsed once; rejects and loan changes are what both outputs need of it.
-    cdc.normalize(read_table(spark, data_dir, CDC_TOPIC_TABLE)).where(
+    cdc.normalize(read_records(spark, data_dir, CDC_TOPIC_TABLE)).where(
         "reason is not null or (not is_ddl and table_name = 'mt_loan')"
     ).select(
         "topic", "partition", "offset", "timestamp", "row_pos", "reason", "db_name", "table_name", "change_id", "cells",

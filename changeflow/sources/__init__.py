@@ -4,6 +4,7 @@ from changeflow.sources.topics import (
     TOPIC_COLUMNS,
     current_commits,
     distinct_records,
+    read_records,
     read_from_commits,
     read_kafka,
     read_table,
@@ -16,6 +17,7 @@ __all__ = [
     "TOPIC_COLUMNS",
     "current_commits",
     "distinct_records",
+    "read_records",
     "read_from_commits",
     "read_kafka",
     "read_table",

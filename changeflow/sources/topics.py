@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.session import stored
+
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 TOPIC_SCHEMA = T.StructType(
@@ -46,6 +48,32 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["topic", "partition", "offset"])
 
 
+POSITION = ["topic", "partition", "offset"]
+
+#: Repeated positions up to which their list is sent to every task; a row of it takes less than 100 bytes.
+MOST_BROADCAST_ROWS = 1_000_000
+
+
+def small_or_plain(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast join if there are few of them."""
+    return F.broadcast(rows) if rows.limit(MOST_BROADCAST_ROWS + 1).count() <= MOST_BROADCAST_ROWS else rows
+
+
+def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a landed topic with each position once.
+
+    A landing that was tried again leaves copies of some records. They are found by a scan
+    of the positions alone, so records are neither shuffled nor parsed for it; of each
+    record's copies the one with the smallest hashed place stays.
+    """
+    table = read_table(spark, data_dir, name)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    copies = table.groupBy(*POSITION).agg(F.count("*").alias("n"), F.min(place).alias("__kept")).where("n > 1").drop("n")
+    copies = stored(copies, "landed-copies")
+    placed = table.select("*", place.alias("__place")).join(small_or_plain(copies), POSITION, "left")
+    return placed.where("__kept is null or __kept = __place").select(*table.columns)
+
+
 #: Bytes of landed files that one micro-batch takes.
 BATCH_BYTES = 64 << 30
 
