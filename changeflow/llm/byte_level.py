@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import json
 import re
@@ -92,6 +93,10 @@ class ByteTable:
             yield self._bytes[places].tobytes()
 
 
+#: Bytes from which a word is merged by itself, since every common round would pass over all of it.
+LONG_WORD = 2048
+
+
 class MergeTable:
     """Merge rules of a vocabulary as sorted arrays, applied to many words in common rounds."""
 
@@ -114,7 +119,71 @@ class MergeTable:
         for token, i in ids.items():
             self.token_bytes[i] = token.encode() if token in special else bytes(map(byte_of.__getitem__, token))
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair of symbols, and its place in the table; pairs without a rule come last."""
+        key = left * self.size + right
+        place = np.minimum(np.searchsorted(self._keys, key), self._none - 1)
+        return np.where(self._keys[place] == key, self._ranks[place], self._none), place
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word.
+
+        Pairs wait by rank, so a round only touches the places of the lowest rank and the
+        pairs that its merges make. The time grows with the merges, not with the rounds.
+        """
+        symbol = self._byte_ids[np.frombuffer(word, np.uint8)]
+        n = len(symbol)
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def wait(at: np.ndarray) -> None:
+            rank, _ = self._ranks_of(symbol[at], symbol[after[at]])
+            at, rank = at[rank < self._none], rank[rank < self._none]
+            order = np.argsort(rank, kind="stable")
+            found, starts = np.unique(rank[order], return_index=True)
+            for r, places in zip(found.tolist(), np.split(at[order], starts[1:])):
+                if r not in waiting:
+                    waiting[r] = []
+                    heapq.heappush(ranks, r)
+                waiting[r].append(places)
+
+        wait(np.arange(n - 1))
+        alive = np.ones(n, bool)
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            at = np.unique(np.concatenate(waiting.pop(lowest)))
+            at = at[alive[at]]
+            at = at[after[at] < n]
+            rank, place = self._ranks_of(symbol[at], symbol[after[at]])
+            at, place = at[rank == lowest], place[rank == lowest]
+            if not len(at):
+                continue
+            # In a run such as "aaaa" the pairs overlap; every second one is merged.
+            begins = np.append(True, after[at[:-1]] != at[1:])
+            steps = np.arange(len(at))
+            chosen = (steps - np.maximum.accumulate(np.where(begins, steps, 0))) % 2 == 0
+            at, place = at[chosen], place[chosen]
+            gone = after[at]
+            symbol[at], alive[gone], after[at] = self._made[place], False, after[gone]
+            inner = at[after[at] < n]
+            before[after[inner]] = inner
+            near = np.unique(np.append(before[at], inner))
+            near = near[near >= 0]
+            wait(near[after[near] < n])
+        return symbol[alive].astype(np.int32)
+
     def merge(self, words: Sequence[bytes]) -> list[np.ndarray]:
+        """Token ids of each word; very long words are merged by themselves."""
+        long = [i for i, w in enumerate(words) if len(w) >= LONG_WORD]
+        if not long:
+            return self._merge_rounds(words)
+        merged = self._merge_rounds([w if len(w) < LONG_WORD else b"" for w in words])
+        for i in long:
+            merged[i] = self._merge_long(words[i])
+        return merged
+
+    def _merge_rounds(self, words: Sequence[bytes]) -> list[np.ndarray]:
         """Token ids of each word.
 
         All words lie in one flat array of symbols. Each round looks up the rank
@@ -127,10 +196,8 @@ class MergeTable:
         word = np.repeat(np.arange(len(words)), sizes)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbol):
-            key = symbol[:-1] * self.size + symbol[1:]
-            place = np.minimum(np.searchsorted(self._keys, key), self._none - 1)
-            known = (self._keys[place] == key) & (word[:-1] == word[1:])
-            rank = np.append(np.where(known, self._ranks[place], self._none), self._none)
+            rank, place = self._ranks_of(symbol[:-1], symbol[1:])
+            rank = np.append(np.where(word[:-1] == word[1:], rank, self._none), self._none)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
             active = lowest < self._none

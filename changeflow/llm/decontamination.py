@@ -3,7 +3,8 @@
 Texts and items become templates: numbers, capitalised words and units turn into
 typed placeholders. Windows of template tokens are hashed and joined. Windows with few
 plain words would match almost anything as templates, so their literal tokens are hashed
-instead; beside a matching template they count as part of it. Matches with
+instead; beside a matching template they count as part of it. An item shorter than a window
+is hashed whole, as it stands. Matches with
 the same distance between their places in text and item are aligned; the passage is
 the longest stretch of them in which every value of the item has one new value. Two
 values may become equal, and a change outside of the stretch does not count against it.
@@ -39,6 +40,10 @@ NUMBER, NAME, UNIT = 1, 2, 3
 WINDOW = 8
 PLAIN_WORDS = 4
 
+#: Items with fewer tokens than this could stand in any text and are not searched for; those between it
+#: and a window are found where they stand word for word.
+LEAST_TOKENS = 4
+
 #: Tokens in a row that make a passage; shorter items must match as a whole.
 PASSAGE = 13
 
@@ -110,6 +115,20 @@ def _rows(text: str, tokens: list[str], hashes: np.ndarray, is_template: np.ndar
             yield text_hash, len(hashes), i, h, t, before, tokens[i : i + WINDOW + (MARGIN if t else 0)]
 
 
+def _short_rows(text: str, tokens: list[str], hashes: np.ndarray, at: np.ndarray, size: int) -> Iterator[tuple]:
+    """Rows of windows that are whole short items; they have no window count."""
+    if len(at):
+        text_hash = xxhash.xxh64_intdigest(text.encode()) >> 1
+        for i, h in zip(at.tolist(), hashes[at].view(np.int64).tolist()):
+            yield text_hash, 0, i, h, False, [], tokens[i : i + size]
+
+
+def short_windows(tokens: Sequence[str], size: int, codes: TokenCodes) -> np.ndarray:
+    """A hash of every run of ``size`` literal tokens, for items that are shorter than a window."""
+    literal = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+    return window_hashes(literal ^ np.uint64(size), size)
+
+
 def same_template(was: Sequence[str], now: Sequence[str], codes: TokenCodes) -> int:
     """Tokens at the start of two lists that are equal, or two values of the same type."""
     for n, (a, b) in enumerate(zip(was, now)):
@@ -187,7 +206,8 @@ def find_benchmark_passages(
 
     ``n_tokens`` is the length of the longest passage and ``n_changed`` the number of
     different slot values in it that were replaced (0: an exact copy). Items with
-    fewer tokens than a window, null and empty texts and items match nothing. Rows
+    fewer tokens than a window are only found unchanged. Items with fewer than
+    ``LEAST_TOKENS``, null and empty texts and items match nothing. Rows
     with a null id are searched together under the null id. Repeated rows count once.
     """
     spark = docs.sparkSession
@@ -195,9 +215,11 @@ def find_benchmark_passages(
 
     def all_windows():
         codes = TokenCodes()
-        
+
         def judge(text: str) -> Iterable[tuple]:
             tokens, hashes, is_template = text_windows(text, codes)
+            if LEAST_TOKENS <= len(tokens) < WINDOW:
+                return _short_rows(text, tokens, short_windows(tokens, len(tokens), codes), np.arange(1), len(tokens))
             return _rows(text, tokens, hashes, is_template, np.arange(len(hashes)))
 
         return one_by_one(judge)
@@ -207,15 +229,21 @@ def find_benchmark_passages(
     )
     windows = spark.read.parquet(f"{folder}/windows")
     known = spark.sparkContext.broadcast(_window_filter(windows))
+    lengths = [r[0] for r in windows.where("n_windows = 0").select(F.size("tokens")).distinct().collect()]
 
     def known_windows():
         codes = TokenCodes()
 
         def judge(text: str) -> Iterable[tuple]:
             tokens, hashes, is_template = text_windows(text, codes)
+            yield from _rows(text, tokens, hashes, is_template, found(hashes))
+            for size in lengths:
+                short = short_windows(tokens, size, codes)
+                yield from _short_rows(text, tokens, short, found(short), size)
+
+        def found(hashes: np.ndarray) -> np.ndarray:
             place = _filter_places(hashes)
-            hit = known.value[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1) > 0
-            return _rows(text, tokens, hashes, is_template, np.flatnonzero(hit))
+            return np.flatnonzero(known.value[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1) > 0)
 
         return one_by_one(judge)
 
@@ -231,6 +259,8 @@ def find_benchmark_passages(
 
     @F.udf("matched bigint, kept int")
     def passage(matches, n_windows):
+        if not n_windows:
+            return (len(matches[0].was) - WINDOW + 1, 0) if matches[0].was == matches[0].tokens else None
         matched, changed = longest_passage(w for m in matches for w in widened(m, token_codes))
         return (matched, -changed) if matched >= min(PASSAGE - WINDOW + 1, n_windows) else None
 

@@ -48,6 +48,13 @@ FREEDOM = {
 }
 UNKNOWN = 0.5
 
+#: Starts of further licence identifiers, of which only the name is reported.
+OTHER_LICENSES = (
+    "afl", "artistic", "bsl", "cddl", "cecill", "cpl", "ecl", "epl", "eupl", "gfdl", "hpnd", "licenseref", "ms-pl", "ms-rl",
+    "ncsa", "odbl", "ofl", "openssl", "osl", "php", "postgresql", "psf", "python", "ruby", "upl", "vim", "w3c", "wtfpl", "zlib",
+    "zpl",
+)
+
 #: Binding strength of the operators of a licence expression.
 OPERATORS = {"or": 1, "and": 2, "with": 3}
 
@@ -61,6 +68,37 @@ def freedom(label: str) -> float:
     return FREEDOM[max(starts, key=len)] if starts else UNKNOWN
 
 
+def is_license(symbol: str) -> bool:
+    """Whether a lower-case word is a licence identifier, such as ``gpl-2.0-only``."""
+    return any(symbol.removesuffix("+") == s or symbol.startswith(f"{s}-") for s in (*FREEDOM, *OTHER_LICENSES))
+
+
+def expression_start(symbols: Iterable[str]) -> list[str]:
+    """The longest start of some lower-case words and brackets that is a licence expression."""
+    read: list[str] = []
+    depth = complete = 0
+    before = "or"
+    for symbol in symbols:
+        operand_next = before in OPERATORS or before == "("
+        if symbol == "(":
+            fits = operand_next and before != "with"
+            depth += 1
+        elif symbol == ")":
+            fits = not operand_next and depth > 0
+            depth -= 1
+        elif symbol in OPERATORS:
+            fits = not operand_next
+        else:
+            fits = operand_next and ("exception" in symbol if before == "with" else is_license(symbol))
+        if not fits:
+            break
+        read.append(symbol)
+        before = symbol
+        if depth == 0 and symbol not in OPERATORS:
+            complete = len(read)
+    return read[:complete]
+
+
 def evaluate(expression: str) -> tuple[list[str], float] | None:
     """Licences of an expression and its freedom; null when it is not well formed.
 
@@ -115,12 +153,10 @@ def _automaton() -> ahocorasick.Automaton:
 
 def _expressions(text: str) -> Iterable[tuple[list[str], float]]:
     for found in EXPRESSION.finditer(text):
-        symbols = SYMBOL.findall(found[1])
-        # A tag may be followed by other words: the longest start that is an expression counts.
-        for end in range(len(symbols), 0, -1):
-            if result := evaluate(" ".join(symbols[:end])):
-                yield result
-                break
+        # A tag may be followed by other words.
+        symbols = (symbol[0] for symbol in SYMBOL.finditer(found[1].lower()))
+        if start := expression_start(symbols):
+            yield evaluate(" ".join(start))
 
 
 def scan(text: str, automaton: ahocorasick.Automaton) -> tuple:

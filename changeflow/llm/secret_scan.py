@@ -4,8 +4,8 @@ Everything runs in Spark expressions. The known shapes are regular expressions.
 For the rest, each run of characters of one class (hexadecimal, base64) is a
 candidate; a window slides over it, and character counts are updated for the one
 character that enters and the one that leaves. A candidate counts as a secret when
-the Shannon entropy of some window reaches the limit of its class and no
-allow-list pattern explains the string.
+the Shannon entropy of some window reaches the limit of its class, unless the string is
+made of words, as paths and file names are, or an allow-list pattern explains it.
 """
 
 from __future__ import annotations
@@ -60,6 +60,15 @@ WINDOW = 20
 #: Words of two letters that joined names such as ``convertToStringOrNothing`` hold.
 SHORT_WORDS = "An|As|At|Be|By|Do|Go|Id|If|In|Is|It|My|No|Of|On|Or|So|To|Up|Us|We"
 
+#: Parts of paths, file names and identifiers: words, also joined ones, and whatever stands alone between signs.
+WORDING = (
+    r"(?<![A-Za-z0-9])(?:[A-Za-z]{1,2}[0-9]*|[0-9]+)(?![A-Za-z0-9])|[A-Z][a-z]{2,}|[a-z]{3,}|[A-Z]{3,}(?![a-z])"
+    f"|(?:{SHORT_WORDS})(?![a-z])"
+)
+
+#: What is left of a string without its wording if it is none but words: signs, and one short number in a word.
+UNWORDED = "^[^A-Za-z0-9]*(?:[0-9]{1,4}[^A-Za-z0-9]*)?$"
+
 #: Strings that look random but are no secrets: those without any letter, or without any digit
 #: unless their case changes more often than in joined words, counting sequences, and
 #: placeholders of documentation.
@@ -147,7 +156,7 @@ def _random_looking(text: Column, cls: CharacterClass, allowed: Sequence[str]) -
     candidates = _matches(text, f"{cls.pattern}{{{WINDOW},}}")
 
     def is_secret(c: Column) -> Column:
-        explained = F.lit(False)
+        explained = F.regexp_replace(c["value"], WORDING, "").rlike(UNWORDED)
         for pattern in allowed:
             explained = explained | c["value"].rlike(pattern)
         mixed = c["value"].rlike("[a-z]") & c["value"].rlike("[A-Z]")

@@ -21,8 +21,11 @@ from changeflow.session import run_folder
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Suffixes of two labels under which domains are registered.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "com.br", "co.jp", "co.nz", "co.in", "com.cn", "co.za")
+#: Suffixes of two labels under which domains are registered: a kind of holder under a country.
+TWO_LABEL_SUFFIX = (
+    r"(?:ac|co|com|edu|go|gob|gouv|gov|govt|gv|id|ltd|me|mil|ne|net|nhs|nom|or|org|plc|police|sch|school)\.[a-z]{2}"
+)
+ADDRESS = r"^(?:[0-9.]+|\[.*\])$"
 
 #: Bounds of a prior's weight, in labelled pages.
 LEAST_WEIGHT, MOST_WEIGHT = 2.0, 1000.0
@@ -51,16 +54,22 @@ def matched_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
+def _name(host: Column) -> Column:
+    """A host without user part and port."""
+    return F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+
+
 def registered_domain(host: Column) -> Column:
-    """The suffix with one more label."""
-    two_labels = F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES)
-    return F.when(two_labels, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    """The suffix with one more label; a numeric address is a domain of its own."""
+    name = _name(host)
+    registered = F.regexp_extract(name, rf"([^.]+\.(?:{TWO_LABEL_SUFFIX}|[^.]+))$", 1)
+    return F.when(name.rlike(ADDRESS) | (registered == ""), name).otherwise(registered)
 
 
 def suffix_of(host: Column) -> Column:
-    """The part of a host under which domains are registered."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    """The part of a host under which domains are registered; empty for numeric addresses."""
+    name = _name(host)
+    return F.when(name.rlike(ADDRESS), "").otherwise(F.regexp_extract(name, rf"((?:(?<=\.){TWO_LABEL_SUFFIX}|[^.]*))$", 1))
 
 
 def _weight(groups: DataFrame) -> float:

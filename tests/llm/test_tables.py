@@ -173,3 +173,13 @@ def test_url_rules_and_reputation(spark):
     assert rows[5]["bad_rate"] > 0.5 > rows[200]["bad_rate"]
     assert rows[100]["bad_rate"] == pytest.approx(1, abs=0.1)
     assert url_reputation.filter_urls(table, labels.where(F.lit(False)), rules).where("verdict = 'block'").count() == 1
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "Who wrote the play called Hamlet?"), (2, "Name it"), (3, "Which river crosses Vienna?")]
+    docs = [(1, "They asked who wrote it. Who wrote the play called Hamlet? Nobody knew."), (2, "Who wrote the play called Macbeth? Name it"),
+            (3, "Which river crosses Vienna"), (4, "Which river crosses")]
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    ).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 6, 0), (3, 3, 4, 0)}
