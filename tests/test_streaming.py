@@ -162,7 +162,7 @@ def _envelope(ums_id, status, names=("_ums_id_", "_ums_ts_", "_ums_op_", "_ums_u
     return {
         "header": {"schemaName": "lending", "tableName": "mt_loan"},
         "schema": {"ddl": False, "fields": [{"name": n, "type": "string", "updated": False} for n in names]},
-        "payload": [{"tuple": [str(ums_id), "2026-03-01 00:00:00", "i", "x", "7", status]}],
+        "payload": [{"tuple": [str(ums_id), "2026-03-01 00:00:00.000", "i", "x", "7", status]}],
         "beforeUpdated": [None],
     }
 
@@ -264,3 +264,55 @@ def test_continuous_sql_counts_late_copies_once(spark, sf001, scratch):
         )
     assert _same_rows(cs.collected_per_borrower(spark, out), cs.collections_query(spark, sf001))
     assert spark.read.parquet(f"{out}/refused").count() > 0
+
+
+def test_a_change_sent_again_gives_one_fact(spark, scratch):
+    from changeflow.plans.repayment import LOAN_TOPIC
+    from tests.test_changelog import _loan_change
+
+    folder, out, refused, ck = (os.path.join(scratch, n) for n in ("in", "out", "refused", "ck"))
+    parts = [[("1", "a", "10"), ("2", "a", "7")], [("1", "a", "10"), ("2", "b", "8")], [("3", "c", "1")]]
+    for i, part in enumerate(parts):
+        _land(spark, folder, topic_rows(LOAN_TOPIC, [_loan_change(*change) for change in part] + ["no json"], start_offset=9 * i))
+        jobs.repayment_job(stream_landed_topic(spark, folder, "*.parquet"), [], out, refused, ck)
+    facts = spark.read.parquet(out).select("ums_id", "user_id", "amount", "offset").collect()
+    assert sorted((r[0], r[1], int(r[2]), r[3]) for r in facts) == [("1", "a", 10, 0), ("2", "a", 7, 1), ("2", "b", 8, 10), ("3", "c", 1, 18)]
+    assert [int(r["amount"]) for r in jobs.published_facts(spark, out).orderBy("ums_id").collect()] == [10, 8, 1]
+    assert spark.read.parquet(refused).count() == 3
+
+
+@pytest.mark.parametrize("stop_at", [0, 1, 2])
+@pytest.mark.parametrize("name", ["split", "volume", "counter", "changelog", "facts"])
+def test_a_job_stopped_in_its_first_batch_starts_again(spark, scratch, monkeypatch, name, stop_at):
+    from changeflow.plans.repayment import LOAN_TOPIC
+    from changeflow.streaming import sinks
+    from tests.test_changelog import _loan_change
+
+    folder, out, aside, ck = (os.path.join(scratch, n) for n in ("in", "out", "aside", "ck"))
+    lines = [{"message": "a line"}, {"message": "another"}]
+    start, values = {
+        "split": (lambda s: jobs.split_job(s, out, aside, ck), [_envelope(1, "OPEN"), _envelope(2, "OPEN")]),
+        "volume": (lambda s: jobs.change_volume_job(s, out, ck), [_envelope(1, "OPEN")]),
+        "counter": (lambda s: jobs.log_counter_job(s, out, ck), lines),
+        "changelog": (lambda s: jobs.log_count_changelog_job(s, out, ck), lines[:1]),
+        "facts": (lambda s: jobs.repayment_job(s, [], out, aside, ck), [_loan_change("1", "a", "10")]),
+    }[name]
+    _land(spark, folder, topic_rows(LOAN_TOPIC, values))
+    calls, rename = [], sinks.rename
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == stop_at + 1:
+            raise RuntimeError("stopped")
+        rename(*args)
+
+    stopped = False
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "rename", stop)
+        try:
+            start(stream_landed_topic(spark, folder, "*.parquet"))
+        except Exception:
+            stopped = True
+    assert stopped == (len(calls) > stop_at)
+    start(stream_landed_topic(spark, folder, "*.parquet"))
+    assert spark.read.parquet(out).count() == len(values)
