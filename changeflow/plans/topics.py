@@ -133,8 +133,7 @@ def dedupe_redelivered_changes(spark: SparkSession, data_dir: str, window_minute
     digest; the closest earlier copy is found per (topic, digest) in hourly
     blocks, so a message repeated very often is still spread over tasks.
     The streaming counterpart is
-    :func:`changeflow.streaming.jobs.dedupe_stream`, whose state is bounded
-    by the window.
+    :func:`changeflow.streaming.dedupe.dedupe_job`.
     """
     from changeflow.operators.ordered import neighbour
 

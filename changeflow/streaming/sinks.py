@@ -59,7 +59,7 @@ def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = Non
 
     Spark's Kafka sink is at-least-once: a retried batch may publish again,
     so readers drop repeated messages within a window
-    (:func:`changeflow.streaming.jobs.dedupe_stream`) or, for facts, keep one
+    (:func:`changeflow.streaming.dedupe.dedupe_job`) or, for facts, keep one
     message per key.
     """
     writer = df.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
