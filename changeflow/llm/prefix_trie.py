@@ -26,10 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.session import stored
+from changeflow.sources.topics import small_or_plain
 
 #: Turns of one conversation that a task handles together; a power of two.
 CHUNK = 4096
 
+#: Nodes with a larger share of all conversations, and more of them than this, are joined apart from the rest.
+HOT_SHARE, LEAST_HOT = 0.001, 20
+
 #: Ids are listed in ranges of this width, so that a list is bounded however many conversations end alike.
 ID_RANGE = 1 << 16
 
@@ -108,6 +112,16 @@ def _hash_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _with_nodes(prefixes: DataFrame, members: DataFrame) -> DataFrame:
+    """Each prefix with its node. Nodes that many conversations share are few, and joined where the prefixes are."""
+    key = ["depth", "name"]
+    most = members.agg(F.max("n_convs")).first()[0] or 0
+    shared = F.col("n_convs") > max(HOT_SHARE * most, LEAST_HOT)
+    hot = small_or_plain(members.where(shared))
+    others = prefixes.join(hot.select(*key), key, "left_anti").join(members.where(~shared), key)
+    return prefixes.join(hot, key).unionByName(others)
+
+
 def _ends(paths: DataFrame) -> DataFrame:
     """The hash of the ids that end at each node, in numerical order."""
     last = paths.groupBy("conv_id").agg(F.max(F.struct("depth", "owner")).alias("last"))
@@ -141,7 +155,7 @@ def prefix_trie(turns: DataFrame, chunk: int = CHUNK) -> DataFrame:
     members = prefixes.groupBy("depth", "name").agg(
         F.min("conv_id").alias("owner"), F.count("*").alias("n_convs"), F.max("n_bytes").alias("n_bytes")
     )
-    paths = stored(prefixes.drop("n_bytes").join(members, ["depth", "name"]).drop("name"), "paths")
+    paths = stored(_with_nodes(prefixes.drop("n_bytes"), stored(members, "members")).drop("name"), "paths")
 
     node = ["owner", "depth"]
     above = paths.select(F.col("conv_id").alias("owner"), (F.col("depth") + 1).alias("depth"), F.col("owner").alias("parent"))
