@@ -230,7 +230,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = declared_columns_map(spark, data_dir)
     declared_map = F.create_map(
         *[x for t, cols in sorted(declared.items()) for x in (F.lit(t), F.array(*[F.lit(c) for c in cols]))]
-    )
+    ).cast("map<string,array<string>>")
     rows = changes_with_cells(spark, data_dir).where(F.col("table_name").isin(list(declared)))
     records = rows.select(
         "partition",

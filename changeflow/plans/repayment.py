@@ -62,9 +62,9 @@ def strict_field_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed records a typed reader refuses, with the names they lack."""
     declared = declared_columns_map(spark, data_dir)
     tables = sorted(declared, key=len, reverse=True)
-    table = F.coalesce(*[F.when(F.col("topic").endswith(t), F.lit(t)) for t in tables])
+    table = F.coalesce(F.lit(None).cast("string"), *[F.when(F.col("topic").endswith(t), F.lit(t)) for t in tables])
     required = F.element_at(
-        F.create_map(*[x for t in tables for x in (F.lit(t), F.array(*[F.lit(c) for c in declared[t]]))]),
+        F.create_map(*[x for t in tables for x in (F.lit(t), F.array(*[F.lit(c) for c in declared[t]]))]).cast("map<string,array<string>>"),
         F.col("__table"),
     )
     records = read_table(spark, data_dir, ROUTED_TABLE).withColumn("__table", table).where(
