before_image_breaks: shuffle changes once instead of four times

Symptom: before_image_breaks wrote 439 MB of shuffle data for 158,679 change records (0.02 GB of Parquet).
Evidence: All cells were shuffled to drop copies, again for the window, and twice more for a summary of every key's blocks, although nearly all keys have a single block and need none.
Fix: neighbour() splits only keys of more than 10,000 rows into blocks, so only their border rows are summarized, and it drops copies within the shuffle that the window uses. The list of large keys is written first, so Spark broadcasts it only while it is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 951 -> 757 s, shuffle 4.56 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 506 -> 304 MB; at 6 GB of input CPU 4673 -> 3651 s, shuffle 28.55 -> 8.65 GB, spill 4.89 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 148 -> 129 s, peak JVM execution memory of a task 1226 -> 338 MB; with hot keys, at 1 GB of input CPU 990 -> 799 s, shuffle 4.56 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 60 -> 41 s, peak JVM execution memory of a task 506 -> 304 MB.

@@ -324,14 +324,12 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     Values compare as exact text. An unquoted JSON number has no fixed spelling, so it
     equals any number of the same value.
     """
+    keys = ["db_name", "table_name", "change_id"]
     rows = cdc.with_number_names(_ums_changes(spark, data_dir)).select(
-        "partition", "offset", "row_pos", "db_name", "table_name", "change_id", "ums_id", "op", "cells",
-        "now_numbers", "before_numbers",
+        *keys, "ums_id", "op", "cells", "now_numbers", "before_numbers"
     )
-    keys = ["db_name", "table_name", "change_id"]
-    once = rows.dropDuplicates(keys + ["ums_id"])
     block = F.floor(F.col("ums_id") / F.lit(UMS_ID_BLOCK))
-    with_prev = neighbour(once, keys, ["ums_id"], block, ["cells", "now_numbers"], "prev")
+    with_prev = neighbour(rows, keys, ["ums_id"], block, ["cells", "now_numbers"], "prev", drop_copies=True)
     upd = with_prev.where((F.col("op") == "u") & F.col("prev").isNotNull())
     later = upd.select(*keys, "ums_id", "before_numbers", "prev", F.inline("cells")).where(
         ~F.col("column_name").isin(CHANGE_COLUMNS)

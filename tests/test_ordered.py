@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from changeflow.operators import ordered
 from changeflow.operators.ordered import global_row_number, neighbour, running_max_before, sessionize
 
 
@@ -16,7 +18,13 @@ def _rows(seed=7, n=400):
     return [(k, i, rng.randint(0, 60)) for i, k in enumerate(keys)]
 
 
-def test_neighbour_matches_brute_force(spark):
+@pytest.fixture(params=[0, 20, ordered.WHOLE_KEY_ROWS])
+def whole_key_rows(request, monkeypatch):
+    """All keys split into blocks, only large ones, or none."""
+    monkeypatch.setattr(ordered, "WHOLE_KEY_ROWS", request.param)
+
+
+def test_neighbour_matches_brute_force(spark, whole_key_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, o long, v long")
     block = F.floor(F.col("o") / F.lit(17))
@@ -34,6 +42,33 @@ def test_neighbour_matches_brute_force(spark):
             assert nxt[o] == (os_[i + 1] if i + 1 < len(os_) else None)
 
 
+def test_neighbour_drops_copies(spark, whole_key_rows):
+    rows = _rows()
+    copied = spark.createDataFrame(rows + rows[::3] + rows[-5:], "k string, o long, v long")
+    once = spark.createDataFrame(rows, "k string, o long, v long")
+    block = F.floor(F.col("o") / F.lit(17))
+    got = neighbour(copied, ["k"], ["o"], block, ["v"], "p", drop_copies=True).select("k", "o", "v", "p")
+    want = neighbour(once, ["k"], ["o"], block, ["v"], "p").select("k", "o", "v", "p")
+    assert sorted(got.collect(), key=lambda r: r["o"]) == sorted(want.collect(), key=lambda r: r["o"])
+
+
+def test_neighbour_shuffles_rows_of_small_keys_once(spark):
+    df = spark.createDataFrame(_rows(), "k string, o long, v long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # its plan shows no counts of single shuffles
+    try:
+        out = neighbour(df, ["k"], ["o"], F.floor(F.col("o") / F.lit(17)), ["v"], "p")
+        out.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    shuffled, plans = 0, [out._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "Exchange":
+            shuffled += plan.metrics().apply("shuffleRecordsWritten").value()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    assert shuffled == len(_rows())
+
+
 def test_running_max_before_matches_brute_force(spark):
     rows = _rows(3)
     df = spark.createDataFrame(rows, "k string, o long, v long")
@@ -54,7 +89,7 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert [(g[1], g[2]) for g in got] == sorted(rows)
 
 
-def test_sessionize_matches_brute_force(spark):
+def test_sessionize_matches_brute_force(spark, whole_key_rows):
     rng = random.Random(11)
     t0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
     rows = []
