routed_topic_consistency: read the cells of each published change once

Symptom: routed_topic_consistency took 4507 s of JVM CPU per GB of input.
Evidence: The stage that compares documents took 38 of some 52 CPU seconds. Its plan read the map of cells eight times in all for the two documents, once more for every top-level member, and wrote, sorted and compared each cell member as JSON of its own.
Fix: Cells are read once per document. Documents whose texts are equal without null members are the same; only others are compared member by member, as before. Names of unquoted numbers are also found once per record instead of twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 847 -> 602 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 3612 -> 2321 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 74 -> 62 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 886 -> 643 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 59 -> 29 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -205,11 +205,12 @@ def with_number_names(changes: DataFrame) -> DataFrame:
         return F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
 
     named = F.transform("__typed.schema.fields", lambda f, i: F.when(is_number(F.get(values, i)), f["name"]))
-    now = F.array_compact(named)
+    rows = fenced(rows, [F.array_compact(named).alias("now_numbers")])
+    now = F.col("now_numbers")
     changed = F.map_keys(F.map_filter(before, lambda _, v: is_number(v)))
     kept = F.filter(now, lambda n: ~F.map_contains_key(before, n))
     old = F.when((F.col("op") == "u") & before.isNotNull(), F.concat(changed, kept)).otherwise(now)
-    return rows.withColumn("now_numbers", now).withColumn("before_numbers", old).drop("__typed")
+    return rows.withColumn("before_numbers", old).drop("__typed")
 
 
 def _cell_value(cells: Column, name: str, part: str = "now_value") -> Column:

@@ -13,20 +13,39 @@ from changeflow.sources.topics import read_table
 SOURCE = ["topic", "source_partition", "source_offset", "source_row"]
 
 
-def _members(doc: Column) -> Column:
+#: Cells of a published change: their members by column name.
+CELLS_TYPE = "map<string,map<string,variant>>"
+
+
+def _is_filled(_: Column, json: Column) -> Column:
+    return ~F.is_variant_null(json)
+
+
+def _outside_cells(doc: Column, cells: Column) -> Column:
+    """Members of a published change besides its cells that are not null."""
+    top = F.map_filter(doc.try_cast("map<string,variant>"), lambda k, _: cells.isNull() | (k != "fields"))
+    return F.map_filter(top, _is_filled)
+
+
+def _text(doc: Column, cells: Column) -> Column:
+    """A published change as text, without members that are null; JSON objects keep their members in the order of names."""
+    opts = {"ignoreNullFields": "false"}
+    filled = F.transform_values(cells, lambda _, members: F.map_filter(members, _is_filled))
+    return F.concat(F.to_json(_outside_cells(doc, cells), opts), F.coalesce(F.to_json(filled, opts), F.lit("")))
+
+
+def _members(doc: Column, cells: Column) -> Column:
     """Members of a published change that are not null, with those of its cells: ``(column, member, json)``."""
-    cells = F.try_variant_get(doc, "$.fields", "map<string,map<string,variant>>")
 
     def entries(members: Column, column: Column) -> Column:
-        filled = F.filter(F.map_entries(members), lambda m: ~F.is_variant_null(m["value"]))
         return F.transform(
-            filled, lambda m: F.struct(column.alias("column"), m["key"].alias("member"), F.to_json(m["value"]).alias("json"))
+            F.map_entries(members),
+            lambda m: F.struct(column.alias("column"), m["key"].alias("member"), F.to_json(m["value"]).alias("json")),
         )
 
-    top = F.map_filter(doc.try_cast("map<string,variant>"), lambda k, _: cells.isNull() | (k != "fields"))
-    of_cells = F.flatten(F.transform(F.map_entries(cells), lambda c: entries(c["value"], c["key"])))
-    none = F.lit(None).cast("string")
-    return F.when(cells.isNull(), entries(top, none)).otherwise(F.concat(entries(top, none), of_cells))
+    top = entries(_outside_cells(doc, cells), F.lit(None).cast("string"))
+    of_cells = F.flatten(F.transform(F.map_entries(cells), lambda c: entries(F.map_filter(c["value"], _is_filled), c["key"])))
+    return F.when(cells.isNull(), top).otherwise(F.concat(top, of_cells))
 
 
 def _by_value(json: Column) -> Column:
@@ -59,6 +78,7 @@ def routed_topic_consistency(
 
     Expected changes and published records meet by topic and source position, which are
     unique up to redelivered copies, so the join is even however hot a table or row is.
+    Most pairs have equal texts; only the others are compared member by member.
     """
     valid = cdc.with_number_names(cdc.normalize(read_table(spark, data_dir, feed)).where(IS_VALID))
     rows = routed(valid)
@@ -75,8 +95,13 @@ def routed_topic_consistency(
         expected.join(landed, SOURCE, "full"),
         [F.try_parse_json("value").alias("doc"), F.try_parse_json("landed_value").alias("landed_doc")],
     )
-    pairs = fenced(both, [_members(F.col("doc")).alias("members"), _members(F.col("landed_doc")).alias("landed_members")])
-    same_value = _comparable(F.col("members")) == _comparable(F.col("landed_members"))
+    pairs = fenced(
+        both,
+        [F.try_variant_get(doc, "$.fields", CELLS_TYPE).alias(cells) for doc, cells in (("doc", "cells"), ("landed_doc", "landed_cells"))],
+    )
+    expected_doc, landed_doc = (F.col("doc"), F.col("cells")), (F.col("landed_doc"), F.col("landed_cells"))
+    same_members = _comparable(_members(*expected_doc)) == _comparable(_members(*landed_doc))
+    same_value = F.when(_text(*expected_doc) == _text(*landed_doc), F.lit(True)).otherwise(same_members)
     number_key = F.array_contains("now_numbers", F.lit("id")) & (_by_value(F.col("key")) == _by_value(F.col("landed_key")))
     same_key = (F.col("key") == F.col("landed_key")) | F.coalesce(number_key, F.lit(False))
     checked = pairs.select(*SOURCE, "is_expected", "is_landed", F.coalesce(same_value & same_key, F.lit(False)).alias("same"))

@@ -188,3 +188,31 @@ def test_typed_columns_of_a_small_table(spark, scratch):
     assert tuple(second) == (1, 3, Decimal("2.5"), None, None, "x")
     misfits = spark.read.parquet(f"{base}/misfits").select("offset", "column_name", "now_value").collect()
     assert [tuple(r) for r in misfits] == [(1, "id", "7.0")]
+
+
+def test_published_values_in_other_forms(spark, scratch):
+    """One change made up for the test, landed in several forms, each at the position of its own copy of the change."""
+    names = ["_ums_id_", "_ums_ts_", "_ums_op_", "id", "remark"]
+    envelope = {
+        "header": {"schemaName": "lending", "tableName": "mt_loan", "ts": "2026-03-01 00:00:00.000"},
+        "schema": {"ddl": False, "fields": [{"name": n, "type": "string", "updated": False} for n in names]},
+        "payload": [{"tuple": ["1", "2026-03-01 00:00:00.000", "i", "7", None]}],
+        "beforeUpdated": [None],
+    }
+    cells = {n: {"nowValue": v, "beforeValue": "", "type": "string", "updated": False} for n, v in zip(names, envelope["payload"][0]["tuple"])}
+    value = {"dbName": "lending", "tableName": "mt_loan", "ddl": False, "id": "7", "_ums_op_": "i", "fields": cells}
+    no_nulls = {n: {k: v for k, v in reversed(c.items()) if v is not None} for n, c in reversed(cells.items())}
+    same = [value, value | {"fields": no_nulls}, value | {"note": None}]
+    other = [
+        None, "", "5", "null", "[]", "{}", value | {"note": "x"}, value | {"fields": None}, value | {"fields": "x"}, value | {"ddl": "false"},
+        value | {"fields": cells | {"other": None}}, value | {"fields": cells | {"remark": {"nowValue": ""}}}, value | {"id": 7},
+    ]
+    landed = topic_rows("dwb_lending_mt_loan", same + other, keys=["7"] * len(same + other))
+    topic_frame(spark, topic_rows("feed", [envelope] * len(landed))).write.parquet(f"{scratch}/branch_feed.parquet")
+    topic_frame(spark, landed).selectExpr(
+        "*", "cast(0 as bigint) source_partition", "offset source_offset", "cast(0 as bigint) source_row"
+    ).write.parquet(f"{scratch}/branch_topics.parquet")
+    found = published.routed_topic_consistency(spark, scratch)
+    assert {r["source_offset"]: r["status"] for r in found.collect()} == {i: "differs" for i in range(len(same), len(landed))}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.fields") == 2, "the cells of each of the two documents are read once"
