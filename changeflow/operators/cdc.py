detail_actuals_per_bill: parse only records that may be of its table

Symptom: detail_actuals_per_bill took 1332 s of JVM CPU per GB of input, nearly all in the stage that parses the change feed.
Evidence: It parsed all 158,679 records, though only 54,546 name the table of payment attempts; the table was only known after the parse.
Fix: Queries over named tables first drop records whose text has none of the names. A text with JSON escapes may spell a name otherwise and is always parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 424 -> 363 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1458 -> 978 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 64 -> 44 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 1 GB of input CPU 436 -> 321 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -42,6 +42,19 @@ REASONS = RECORD_REASONS + ROW_REASONS
 # derived from it.
 OP_POSITION = 2
 
+
+def may_name_table(value: Column, *tables: str) -> Column:
+    """False where a record cannot be a change of ``tables``, since its text has none of their names as a string.
+
+    This spares such records the JSON parse. A text with escapes may spell a name in another way and always passes.
+    """
+    text = json_text(value)
+    possible = text.contains("\\")
+    for table in tables:
+        possible = possible | text.contains(f'"{table}"')
+    return possible
+
+
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Add the parsed envelope ``env`` and the record-level quarantine reason.
 

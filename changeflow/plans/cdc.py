@@ -7,6 +7,8 @@ from ``data_dir`` and returns a DataFrame. They share one normalization
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,13 +46,17 @@ IS_VALID = "reason is null"
 
 
 def normalized(
-    spark: SparkSession, data_dir: str, keep: str = "true", first_row_only: bool = False
+    spark: SparkSession, data_dir: str, keep: str = "true", first_row_only: bool = False, tables: Sequence[str] = ()
 ) -> DataFrame:
     """Every normalized row, valid or rejected, with its source position; only those that match the SQL condition ``keep``.
 
     Landed copies are left out and records are parsed where they are read, so nothing is shuffled.
+    Where ``keep`` only takes changes of some ``tables``, naming them here leaves other records unparsed.
     """
-    return cdc.normalize(read_records(spark, data_dir, CDC_TOPIC_TABLE), first_row_only=first_row_only).where(keep)
+    records = read_records(spark, data_dir, CDC_TOPIC_TABLE)
+    if tables:
+        records = records.where(cdc.may_name_table(F.col("value"), *tables))
+    return cdc.normalize(records, first_row_only=first_row_only).where(keep)
 
 
 def routed(norm: DataFrame) -> DataFrame:
@@ -73,7 +79,8 @@ def changes_with_cells(spark: SparkSession, data_dir: str, *tables: str) -> Data
     """Valid non-DDL row changes (cells kept as an array), of the named tables or of all."""
     names = ", ".join(f"'{t}'" for t in tables)
     of_table = f" and table_name in ({names})" if tables else ""
-    return normalized(spark, data_dir, f"{IS_VALID} and not is_ddl{of_table}").withColumn("row_pos", F.col("row_pos").cast("int"))
+    changes = normalized(spark, data_dir, f"{IS_VALID} and not is_ddl{of_table}", tables=tables)
+    return changes.withColumn("row_pos", F.col("row_pos").cast("int"))
 
 
 def write_rejects(norm: DataFrame, path: str) -> None:
